@@ -39,25 +39,30 @@ CURATED_COLUMNS = [
 BAND_COLUMNS = ["country_code", "fuel_type", "min_price", "max_price"]
 
 
-def normalize_readings(raw: DataFrame) -> DataFrame:
-    """Typed, normalised readings in curated column order (no row removed).
+def normalized_columns(raw: DataFrame) -> list[Column]:
+    """Typed, normalised curated columns (without ``ingested_at``) of a raw table.
 
     ``raw`` has the raw columns; ``effective_date`` may be a string (payload
     text) or already a date (taken from a folder name).
     """
     date_type = dict(raw.dtypes)["effective_date"]
     day = F.col("effective_date") if date_type == "date" else parse_effective_date("effective_date")
-    return raw.select(
+    return [
         strip_spaces("event_id").alias("event_id"),
         normalize_code("country_code").alias("country_code"),
         normalize_code("region_code").alias("region_code"),
         normalize_city("city").alias("city"),
         *[normalize_code(c).alias(c) for c in ("station_id", "brand", "fuel_type", "currency")],
-        "price", "tax_percent", "latitude", "longitude",
+        F.col("price"), F.col("tax_percent"), F.col("latitude"), F.col("longitude"),
         day.alias("effective_date"),
         parse_collected_at("collected_at").alias("collected_at_ts"),
         normalize_code("source_api").alias("source_api"),
-    )
+    ]
+
+
+def normalize_readings(raw: DataFrame) -> DataFrame:
+    """Typed, normalised readings in curated column order (no row removed)."""
+    return raw.select(*normalized_columns(raw))
 
 
 def is_complete(prefix: str = "") -> Column:

@@ -55,10 +55,10 @@ def collected_at_sql(expr: str) -> str:
             f"THEN {local} - to_minutes(CAST({minutes} AS BIGINT)) END")
 
 
-def normalized_select(source: str = "price_readings", date_is_text: bool = True) -> str:
+def normalized_select(source: str = "price_readings", date_is_text: bool = True, extra: str = "") -> str:
     """Normalised, typed rows of a raw table, in curated column order (no row removed)."""
     day = effective_date_sql("effective_date") if date_is_text else "effective_date"
-    return f"""SELECT trim(event_id, ' ') AS event_id,
+    return f"""SELECT {extra}trim(event_id, ' ') AS event_id,
   trim(upper(country_code), ' ') AS country_code,
   trim(upper(region_code), ' ') AS region_code,
   {initcap_sql("lower(trim(city, ' '))")} AS city,
@@ -120,3 +120,45 @@ features AS (SELECT effective_date, country_code, fuel_type, brand, geohash, avg
   CAST(CASE WHEN dayofweek(effective_date) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend
   FROM daily
   WINDOW s AS (PARTITION BY country_code, fuel_type, brand, geohash ORDER BY effective_date))"""
+
+
+RAW_COLUMN_NAMES = ["event_id", "country_code", "region_code", "city", "station_id", "brand", "fuel_type",
+                    "currency", "price", "tax_percent", "latitude", "longitude", "effective_date", "collected_at",
+                    "source_api"]
+RAW_AS_PREFIXED = ", ".join(f"{c} AS raw_{c}" for c in RAW_COLUMN_NAMES) + ", "
+RAW_FROM_PREFIXED = ", ".join(f"raw_{c} AS {c}" for c in RAW_COLUMN_NAMES)
+RAW_ORDER = ", ".join(f"raw_{c} ASC NULLS LAST" for c in RAW_COLUMN_NAMES)
+
+
+def parsed_lines_select(source: str = "feed_lines", folder_day: bool = False) -> str:
+    """Raw fields of every non-empty JSON line (DuckDB), as the permissive reader yields them.
+
+    The literal NaN, which DuckDB's JSON reader rejects, is swapped for a
+    marker string before parsing and turned back into NaN afterwards.
+    """
+    text = "regexp_replace(line, ':\\s*NaN(\\s*[,}])', ': \"__nan__\"\\1', 'g')"
+    valid = "(o IS NOT NULL)"
+
+    def string_field(c):
+        v = f"json_extract(o, '$.{c}')"
+        return (f"CASE WHEN {valid} THEN (CASE WHEN json_type({v}) = 'VARCHAR' THEN json_extract_string(o, '$.{c}') "
+                f"WHEN json_type({v}) IN ('NULL') OR {v} IS NULL THEN NULL ELSE CAST({v} AS VARCHAR) END) END AS {c}")
+
+    def double_field(c):
+        v = f"json_extract(o, '$.{c}')"
+        return (f"CASE WHEN {valid} THEN (CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN CAST(json_extract_string(o, '$.{c}') AS DOUBLE) "
+                f"WHEN json_extract_string(o, '$.{c}') = '__nan__' THEN CAST('NaN' AS DOUBLE) END) END AS {c}")
+
+    doubles = {"price", "tax_percent", "latitude", "longitude"}
+    fields = []
+    for c in RAW_COLUMN_NAMES:
+        if c == "effective_date" and folder_day:
+            continue
+        fields.append(double_field(c) if c in doubles else string_field(c))
+    if folder_day:
+        fields.append("CAST(regexp_extract(file_path, '(^|/)effective_date=(\\d{4}-\\d{2}-\\d{2})(/|$)', 2) "
+                      "AS DATE) AS effective_date")
+    obj = "CASE WHEN json_valid(t) THEN (CASE WHEN json_type(t) = 'OBJECT' THEN t END) END"
+    return (f"SELECT {', '.join(fields)} FROM (SELECT *, {obj} AS o FROM "
+            f"(SELECT *, {text} AS t FROM {source} WHERE line <> ''))")
