@@ -241,3 +241,18 @@ SAVED_MODEL_SPEC_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"('{ln}', {i + 1}, '{c}')" for ln, cols in
     [("model_features", _CATS + _NUMS), ("categorical_features", _CATS), ("numeric_features", _NUMS)]
     for i, c in enumerate(cols)) + ") AS t(list_name, position, column_name)"
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole daily chain over the folder's raw readings; returns the new predictions."""
+    from fuelcast.plans import jobs
+    from fuelcast.runtime import new_work_path
+    from fuelcast.sources import tables
+
+    work = new_work_path(spark, "refresh")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(work)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return jobs.daily_refresh(spark, tables.table_path(folder, tables.PRICE_READINGS),
+                              tables.table_path(folder, tables.PRICE_BANDS), work, raw_format="parquet",
+                              ingested_at=inputs.REPORT_LOAD_TIME)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +19,22 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Models, staged batches and stream progress live below it, so they survive
-    the loss of any executor.  The setting is never invented here: a session
-    without it cannot run the stages that need durable scratch space.
+    the loss of any executor.  A cluster session without the setting cannot
+    run the stages that need durable scratch space; only a single-machine
+    (``local``) session gets a fresh folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not value:
-        try:
-            value = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            value = None
+        value = sc.getCheckpointDir()
     if not value:
-        raise PipelineConfigurationError(
-            "spark.checkpoint.dir is not set; it must name a folder shared by the whole cluster")
+        if not sc.master.startswith("local"):
+            raise PipelineConfigurationError(
+                "spark.checkpoint.dir is not set; it must name a folder shared by the whole cluster")
+        value = tempfile.mkdtemp(prefix="fuelcast-")
+        sc.setCheckpointDir(value)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
