@@ -1,0 +1,65 @@
+"""Durable state of the streaming jobs: a raw archive and tables derived from it.
+
+Every micro-batch is first written to the archive, partitioned by
+(``bucket`` of the trimmed event id, ``epoch``).  Writing an epoch again
+replaces the same partitions, so a replayed epoch neither loses nor doubles
+rows.  Derived tables are then recomputed for the keys the batch touched, and
+the epoch is recorded as finished last.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fuelcast.functions.strings import strip_spaces
+from fuelcast.operators.incremental import (BUCKET_COL, DEFAULT_BUCKETS, key_bucket, overwrite_buckets,
+                                            path_exists, read_live)
+from fuelcast.runtime import broadcast_if_small
+
+EPOCH_COL = "epoch"
+
+
+def id_bucket(buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(strip_spaces("event_id")), F.lit(buckets)).cast("int")
+
+
+def epoch_done(spark: SparkSession, root: str, epoch: int) -> bool:
+    return path_exists(spark, f"{root}/epochs/epoch={epoch}/_SUCCESS")
+
+
+def mark_epoch(spark: SparkSession, root: str, epoch: int) -> None:
+    spark.createDataFrame([(epoch,)], "done long").write.mode("overwrite").parquet(f"{root}/epochs/epoch={epoch}")
+
+
+def archive_batch(batch: DataFrame, root: str, epoch: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Write the batch's raw rows to the archive; returns the distinct touched buckets."""
+    tagged = batch.withColumns({BUCKET_COL: id_bucket(buckets), EPOCH_COL: F.lit(epoch).cast("long")})
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COL, EPOCH_COL).parquet(f"{root}/archive"))
+    return tagged.select(BUCKET_COL).distinct()
+
+
+def archived_rows(spark: SparkSession, root: str, buckets_df: DataFrame | None = None) -> DataFrame:
+    """Archived raw rows (all, or those of the given buckets), without the layout columns."""
+    rows = spark.read.parquet(f"{root}/archive")
+    if buckets_df is not None:
+        rows = rows.join(broadcast_if_small(buckets_df), BUCKET_COL, "left_semi")
+    return rows.drop(EPOCH_COL)
+
+
+def replace_buckets(path: str, rows: DataFrame, touched: DataFrame) -> None:
+    """Replace the ``touched`` buckets of the table at ``path`` with ``rows``.
+
+    Rows are checkpointed first so the write never reads the partitions it
+    replaces; a touched bucket left without rows is emptied.
+    """
+    overwrite_buckets(rows.checkpoint(eager=True), path, touched=touched.checkpoint(eager=True))
+
+
+def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return read_live(spark, path).select(*columns)
+
+
+def keyed_bucket(cols: list[str], buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    return key_bucket(cols, buckets)
