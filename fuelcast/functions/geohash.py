@@ -6,9 +6,13 @@ from [-180, 180] and [-90, 90]; a value exactly on a midpoint goes to the lower
 half and values beyond the range fall into the nearest edge cell.
 
 Rather than bisecting bit by bit, each axis's cell index is computed directly
-as ``ceil((v - min) / span * 2^b) - 1`` clamped to ``[0, 2^b - 1]``, which
-gives the same cell, then the two indexes are interleaved with shifts and
-masks and cut into base-32 characters.
+as ``ceil((v - min) / span * 2^b) - 1`` clamped to ``[0, 2^b - 1]``.  Rounding
+in that formula can miss by one cell for a value within an ulp of a cell edge
+(for example a longitude of 1e-300, where ``v + 180`` rounds to 180), so the
+index is then checked against the cell's own edges, which are exact doubles,
+and moved by one where needed; the result equals bisection for every double.
+The two indexes are interleaved with shifts and masks and cut into base-32
+characters.
 """
 
 from __future__ import annotations
@@ -25,10 +29,21 @@ def _as_col(col: Column | str) -> Column:
 
 
 def axis_cell(value: Column, low: float, span: float, bits: int) -> Column:
-    """Index of the cell holding ``value`` among ``2^bits`` equal cells."""
+    """Index of the cell holding ``value`` among ``2^bits`` equal cells.
+
+    A value on an edge belongs to the lower cell; values outside the range
+    belong to the nearest edge cell.
+    """
     cells = float(1 << bits)
+    last = (1 << bits) - 1
+    step = span / cells  # exact: span is 360 or 180 and cells a power of two
     raw = F.ceil((value - F.lit(low)) * F.lit(cells) / F.lit(span)) - F.lit(1)
-    return F.least(F.greatest(raw, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
+    guess = F.least(F.greatest(raw, F.lit(0)), F.lit(last)).cast("long")
+    lower_edge = F.lit(low) + guess.cast("double") * F.lit(step)
+    upper_edge = F.lit(low) + (guess + 1).cast("double") * F.lit(step)
+    return (F.when((guess < F.lit(last)) & (value > upper_edge), guess + 1)
+            .when((guess > F.lit(0)) & (value <= lower_edge), guess - 1)
+            .otherwise(guess))
 
 
 def _spread_bits(index: Column, bits: int) -> Column:

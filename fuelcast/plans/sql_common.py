@@ -17,10 +17,18 @@ def _spread(col: str, bits: int, shift: int) -> str:
     return " | ".join(terms)
 
 
+def _cell_sql(v: str, low: float, span: float, bits: int) -> str:
+    cells = 1 << bits
+    step = span / cells
+    g = f"least(greatest(CAST(ceil(({v} - ({low})) * {float(cells)} / {span}) AS BIGINT) - 1, 0), {cells - 1})"
+    return (f"(CASE WHEN {g} < {cells - 1} AND {v} > ({low}) + CAST({g} + 1 AS DOUBLE) * {step} THEN {g} + 1 "
+            f"WHEN {g} > 0 AND {v} <= ({low}) + CAST({g} AS DOUBLE) * {step} THEN {g} - 1 ELSE {g} END)")
+
+
 def geohash_sql(lat: str = "latitude", lon: str = "longitude") -> str:
     """A DuckDB expression for the precision-5 geohash of (lat, lon)."""
-    lon_cell = f"least(greatest(CAST(ceil(({lon} + 180.0) * 8192.0 / 360.0) AS BIGINT) - 1, 0), 8191)"
-    lat_cell = f"least(greatest(CAST(ceil(({lat} + 90.0) * 4096.0 / 180.0) AS BIGINT) - 1, 0), 4095)"
+    lon_cell = _cell_sql(lon, -180.0, 360.0, 13)
+    lat_cell = _cell_sql(lat, -90.0, 180.0, 12)
     code = f"(({_spread(lon_cell, 13, 0)}) | ({_spread(lat_cell, 12, 1)}))"
     chars = " || ".join(
         f"substr('{_ALPHABET}', CAST(((({code}) >> {5 * (4 - j)}) & 31) AS INTEGER) + 1, 1)" for j in range(5))
