@@ -147,8 +147,8 @@ def preprocessing_stages(spark: SparkSession, cat_fills: dict[str, str | None],
                             outputCols=[f"__onehot_{c}" for c in categorical], dropLast=True)
     # The encoder only needs the indexers' category counts, which it reads
     # from column metadata; fitting on an empty frame runs no job.
-    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in categorical) + ", "
-                                  + ", ".join(f"{c} double" for c in numeric))
+    empty = spark.createDataFrame([], ", ".join([f"{c} string" for c in categorical]
+                                                + [f"{c} double" for c in numeric]))
     staged = fill.transform(empty)
     for ix in indexers:
         staged = ix.transform(staged)
