@@ -28,17 +28,20 @@ def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def axis_cell(value: Column, low: float, span: float, bits: int) -> Column:
-    """Index of the cell holding ``value`` among ``2^bits`` equal cells.
+def _axis_guess(value: Column, low: float, span: float, bits: int) -> Column:
+    """Closed-form cell index, clamped to the grid (may miss by one at an edge)."""
+    cells = float(1 << bits)
+    raw = F.ceil((value - F.lit(low)) * F.lit(cells) / F.lit(span)) - F.lit(1)
+    return F.least(F.greatest(raw, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
+
 
-    A value on an edge belongs to the lower cell; values outside the range
-    belong to the nearest edge cell.
+def _axis_fix(value: Column, guess: Column, low: float, span: float, bits: int) -> Column:
+    """Move ``guess`` by one cell where ``value`` lies beyond the guessed cell's exact edges.
+
+    A value on an edge belongs to the lower cell.
     """
-    cells = float(1 << bits)
     last = (1 << bits) - 1
-    step = span / cells  # exact: span is 360 or 180 and cells a power of two
-    raw = F.ceil((value - F.lit(low)) * F.lit(cells) / F.lit(span)) - F.lit(1)
-    guess = F.least(F.greatest(raw, F.lit(0)), F.lit(last)).cast("long")
+    step = span / float(1 << bits)  # exact: span is 360 or 180 and the cell count a power of two
     lower_edge = F.lit(low) + guess.cast("double") * F.lit(step)
     upper_edge = F.lit(low) + (guess + 1).cast("double") * F.lit(step)
     return (F.when((guess < F.lit(last)) & (value > upper_edge), guess + 1)
@@ -46,59 +49,42 @@ def axis_cell(value: Column, low: float, span: float, bits: int) -> Column:
             .otherwise(guess))
 
 
-def _spread_bits(index: Column, bits: int) -> Column:
-    """Move bit ``i`` of ``index`` to bit ``2i`` (Morton spreading)."""
+def _spread_bits(index: Column, bits: int, shift: int) -> Column:
+    """Move bit ``i`` of ``index`` to bit ``2i + shift``."""
     out = F.lit(0).cast("long")
     for i in range(bits):
-        bit = F.shiftleft(F.shiftright(index, i).bitwiseAND(F.lit(1)), 2 * i)
-        out = out.bitwiseOR(bit)
+        out = out.bitwiseOR(F.shiftleft(F.shiftright(index, i).bitwiseAND(F.lit(1)), 2 * i + shift))
     return out
 
 
-def geohash_from_cells(lon_cell: Column, lat_cell: Column, precision: int = 5) -> Column:
-    """Geohash text from precomputed longitude and latitude cell indexes."""
-    total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    if lon_bits == lat_bits:
-        # Even bit count: the last bit is latitude, so longitude bits sit one higher.
-        code = F.shiftleft(_spread_bits(lon_cell, lon_bits), 1).bitwiseOR(_spread_bits(lat_cell, lat_bits))
-    else:
-        code = _spread_bits(lon_cell, lon_bits).bitwiseOR(F.shiftleft(_spread_bits(lat_cell, lat_bits), 1))
-    chars = []
-    for j in range(precision):
-        digit = F.shiftright(code, 5 * (precision - 1 - j)).bitwiseAND(F.lit(31))
-        chars.append(F.lit(GEOHASH_ALPHABET).substr(digit + 1, F.lit(1)))
-    return F.concat(*chars)
-
-
-def geohash(latitude: Column | str, longitude: Column | str, precision: int = 5) -> Column:
-    """Geohash of a coordinate pair; null when either coordinate is null or NaN."""
-    lat = _as_col(latitude)
-    lon = _as_col(longitude)
-    total = 5 * precision
-    lon_cell = axis_cell(lon, -180.0, 360.0, (total + 1) // 2)
-    lat_cell = axis_cell(lat, -90.0, 180.0, total // 2)
-    valid = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
-    return F.when(valid, geohash_from_cells(lon_cell, lat_cell, precision))
-
-
 def with_geohash(df, latitude: str = "latitude", longitude: str = "longitude",
                  out: str = "geohash", precision: int = 5):
-    """Add a geohash column, computing the two cell indexes in their own projection.
+    """Add the geohash of (latitude, longitude); null when either is null or NaN.
 
-    Keeping the indexes in a separate projection keeps the generated code of
-    the interleaving small.
+    The work is split over four projections (guessed cells, exact cells, the
+    interleaved code, its characters).  Each intermediate column is used
+    several times by the next step, so the optimizer keeps the steps apart
+    and the generated code of every step stays small.
     """
     total = 5 * precision
-    lat = F.col(latitude)
-    lon = F.col(longitude)
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    lat, lon = F.col(latitude), F.col(longitude)
     valid = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
     staged = df.withColumns({
-        "__lon_cell": F.when(valid, axis_cell(lon, -180.0, 360.0, (total + 1) // 2)),
-        "__lat_cell": F.when(valid, axis_cell(lat, -90.0, 180.0, total // 2)),
+        "__lon_guess": F.when(valid, _axis_guess(lon, -180.0, 360.0, lon_bits)),
+        "__lat_guess": F.when(valid, _axis_guess(lat, -90.0, 180.0, lat_bits)),
+    })
+    staged = staged.withColumns({
+        "__lon_cell": _axis_fix(lon, F.col("__lon_guess"), -180.0, 360.0, lon_bits),
+        "__lat_cell": _axis_fix(lat, F.col("__lat_guess"), -90.0, 180.0, lat_bits),
     })
-    return staged.withColumn(
-        out, F.when(F.col("__lon_cell").isNotNull(),
-                    geohash_from_cells(F.col("__lon_cell"), F.col("__lat_cell"), precision))
-    ).drop("__lon_cell", "__lat_cell")
+    # Longitude takes the first (most significant) bit, so with an odd bit
+    # count its bits sit at the even positions.
+    lon_shift, lat_shift = (0, 1) if total % 2 else (1, 0)
+    staged = staged.withColumn("__code", _spread_bits(F.col("__lon_cell"), lon_bits, lon_shift)
+                               .bitwiseOR(_spread_bits(F.col("__lat_cell"), lat_bits, lat_shift)))
+    chars = [F.lit(GEOHASH_ALPHABET).substr(
+        F.shiftright(F.col("__code"), 5 * (precision - 1 - j)).bitwiseAND(F.lit(31)) + 1, F.lit(1))
+        for j in range(precision)]
+    return (staged.withColumn(out, F.when(F.col("__code").isNotNull(), F.concat(*chars)))
+            .drop("__lon_guess", "__lat_guess", "__lon_cell", "__lat_cell", "__code"))

@@ -79,11 +79,21 @@ def latest_date(features: DataFrame, date_col: str = "effective_date"):
     return features.agg(F.max(date_col)).first()[0]
 
 
+def on_latest_day(df: DataFrame, date_col: str = "effective_date") -> DataFrame:
+    """Rows dated on the greatest date of ``df``, as one lazy plan.
+
+    The one-row maximum is broadcast and joined back; both branches share
+    the same upstream exchanges, so the input is computed once.
+    """
+    top = df.agg(F.max(date_col).alias("__latest"))
+    return df.join(F.broadcast(top), F.col(date_col) == F.col("__latest"), "left_semi")
+
+
 def latest_snapshot(features: DataFrame, day=None, date_col: str = "effective_date") -> DataFrame:
     """Rows dated on the table's latest day (or on ``day``).
 
-    The day is computed once and applied as a literal, so it reaches the scan
-    as a pushed filter.
+    The day is computed once and applied as a literal, so on a stored table
+    it reaches the scan as a pushed (or partition) filter.
     """
     from fuelcast.errors import PipelineConfigurationError
 

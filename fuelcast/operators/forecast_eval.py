@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 from fuelcast.settings import SERIES_KEY
 
 
+_NULL_SAFE = ("brand", "geohash")
+
+
 def _series_match(forecasts: DataFrame, actuals: DataFrame, date_col: str = "prediction_for_date") -> list:
+    """Join condition of a forecast and its observed series day.
+
+    ``brand`` matches null to null.  ``geohash`` is never null on either side;
+    comparing it null-safely keeps the optimizer from inferring a not-null
+    filter that it would push, with the geohash expression inlined, below the
+    feature aggregation.
+    """
     cond = [forecasts[date_col] == actuals["effective_date"]]
     for c in SERIES_KEY:
-        cond.append(forecasts[c].eqNullSafe(actuals[c]) if c == "brand" else forecasts[c] == actuals[c])
+        cond.append(forecasts[c].eqNullSafe(actuals[c]) if c in _NULL_SAFE else forecasts[c] == actuals[c])
     return cond
 
 
@@ -65,7 +75,7 @@ def forecast_coverage(forecasts: DataFrame, features: DataFrame) -> DataFrame:
                      .distinct().withColumn("__forecast", F.lit(True)))
     observed = features.select("effective_date", *SERIES_KEY).withColumn("__observed", F.lit(True))
     cond = [forecast_keys["effective_date"] == observed["effective_date"]]
-    cond += [forecast_keys[c].eqNullSafe(observed[c]) if c == "brand" else forecast_keys[c] == observed[c]
+    cond += [forecast_keys[c].eqNullSafe(observed[c]) if c in _NULL_SAFE else forecast_keys[c] == observed[c]
              for c in SERIES_KEY]
     both = forecast_keys.join(observed, cond, "full_outer").select(
         F.coalesce(observed["effective_date"], forecast_keys["effective_date"]).alias("effective_date"),

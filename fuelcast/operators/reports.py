@@ -158,8 +158,11 @@ def reading_price_deviation(curated: DataFrame) -> DataFrame:
     groups = daily_aggregates(curated).select(*DAILY_KEY, "avg_price", "station_price_stddev")
     rows = add_cells(curated.select("event_id", "station_id", "effective_date", "country_code", "fuel_type",
                                     "brand", "price", "latitude", "longitude"))
-    cond = [rows[c] == groups[c] for c in ("effective_date", "country_code", "fuel_type", "geohash")]
-    cond.append(rows["brand"].eqNullSafe(groups["brand"]))
+    # Null-safe keys: an ordinary equality would make the optimizer infer a
+    # not-null filter on geohash and push it, with the whole geohash
+    # expression inlined, below the aggregation.
+    cond = [rows[c] == groups[c] for c in ("effective_date", "country_code", "fuel_type")]
+    cond += [rows[c].eqNullSafe(groups[c]) for c in ("brand", "geohash")]
     joined = rows.join(groups, cond, "inner")
     deviation = rows["price"] - groups["avg_price"]
     return joined.select(

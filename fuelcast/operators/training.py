@@ -53,9 +53,12 @@ def split_training_rows(features: DataFrame, validation_ratio: float = 0.2,
                         min_rows: int = MIN_TRAINING_ROWS) -> tuple[DataFrame, int, int]:
     """Training rows with ``position`` and ``split``; returns (rows, n, t).
 
-    Raises :class:`PipelineConfigurationError` below ``min_rows`` rows.
+    The training rows are checkpointed once (to the session's checkpoint
+    folder), so counting, numbering and every later pass over the split read
+    them instead of recomputing the features.  Raises
+    :class:`PipelineConfigurationError` below ``min_rows`` rows.
     """
-    rows = training_rows(features)
+    rows = training_rows(features).checkpoint(eager=True)
     n = rows.count()
     if n < min_rows:
         raise PipelineConfigurationError(f"need at least {min_rows} training rows, found {n}")

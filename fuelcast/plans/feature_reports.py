@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.operators.features import build_features, latest_snapshot
+from fuelcast.operators.features import on_latest_day
 from fuelcast.plans import inputs, sql_common
 
 
 def build_daily_features(spark: SparkSession, folder: str) -> DataFrame:
     """One feature row per series and day."""
-    return build_features(inputs.curated_readings(spark, folder))
+    return inputs.daily_features(spark, folder)
 
 
 def latest_day_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Average price, 7-row trend and volatility of each series seen on the latest day."""
     features = inputs.daily_features(spark, folder)
-    return latest_snapshot(features).select(
+    return on_latest_day(features).select(
         "effective_date", "country_code", "fuel_type", "brand", "geohash",
         "avg_price", "moving_avg_7d", "volatility_7d")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.operators import reports
-from fuelcast.operators.features import latest_date, latest_snapshot
+from fuelcast.operators.features import on_latest_day
 from fuelcast.plans import inputs, sql_common
 
 
@@ -23,14 +23,15 @@ def daily_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def top_movers_latest_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """On the latest day, the k series per country and fuel with the largest relative move."""
     features = inputs.daily_features(spark, folder)
-    day = latest_date(features)
+    top = features.agg(F.max("effective_date").alias("__latest"))
     changes = reports.daily_price_changes(features)
-    return reports.top_movers(changes.filter(F.col("effective_date") == F.lit(day)), k)
+    on_day = changes.join(F.broadcast(top), F.col("effective_date") == F.col("__latest"), "left_semi")
+    return reports.top_movers(on_day, k)
 
 
 def most_volatile_cells(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """On the latest day, the k series per country and fuel with the highest 7-row volatility."""
-    return reports.most_volatile(latest_snapshot(inputs.daily_features(spark, folder)), k)
+    return reports.most_volatile(on_latest_day(inputs.daily_features(spark, folder)), k)
 
 
 def weekend_price_effect(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def cell_price_map(spark: SparkSession, folder: str) -> DataFrame:
 def cheapest_cells_latest_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """On the latest curated day, the k cheapest cells per country and fuel."""
     curated = inputs.curated_readings(spark, folder)
-    return reports.cheapest_cells(latest_snapshot(curated), k)
+    return reports.cheapest_cells(on_latest_day(curated), k)
 
 
 def country_fuel_daily_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from fuelcast.settings import LABEL, MODEL_FEATURES, SERIES_KEY, TrainingConfig
 def _split(spark: SparkSession, folder: str, config: TrainingConfig = TrainingConfig()) -> DataFrame:
     rows, _, _ = split_training_rows(inputs.daily_features(spark, folder), config.validation_ratio,
                                      config.min_training_rows)
-    return rows
+    return rows.checkpoint(eager=True)
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
