@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fuelcast.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 
+# A made-up raw reading; tests override single fields of it.
 BASE = {
     "event_id": "evt-1", "country_code": "br", "region_code": "df", "city": "brasilia", "station_id": "br-001",
     "brand": "ipiranga", "fuel_type": "gasoline", "currency": "brl", "price": 5.99, "tax_percent": 27.0,

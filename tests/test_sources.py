@@ -6,6 +6,8 @@ from fuelcast.sources.raw import FOLDER_COLUMNS, RAW_COLUMNS, parse_raw_lines, r
 from fuelcast.sources.sinks import overwrite
 from helpers import bands
 
+# Made up for the test: landed lines with deliberate defects (a quoted number, the literal NaN,
+# a truncated object, an empty line, an escaped character).
 LINES = [
     '{"event_id": "a", "country_code": "br", "fuel_type": "gasoline", "price": 5.5, "latitude": 1.0, '
     '"longitude": 2.0, "effective_date": "1999-01-01", "collected_at": "2026-04-01T10:00:00", "extra": 1}',
