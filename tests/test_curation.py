@@ -13,7 +13,7 @@ import pytest
 LOAD = "2026-04-02T00:00:00Z"
 
 
-def reference_feed(spark):
+def two_versions_and_an_outlier(spark):
     return raw_rows(spark,
                     {},
                     {"price": 6.09, "collected_at": "2026-04-01T11:00:00"},
@@ -21,8 +21,8 @@ def reference_feed(spark):
                      "latitude": -15.793, "longitude": -47.883})
 
 
-def test_reference_curation_fixture(spark):
-    out = curate(reference_feed(spark), bands(spark), ingested_at=LOAD).collect()
+def test_two_versions_and_an_outlier(spark):
+    out = curate(two_versions_and_an_outlier(spark), bands(spark), ingested_at=LOAD).collect()
     assert len(out) == 1
     row = out[0].asDict()
     assert list(row) == CURATED_COLUMNS
@@ -35,8 +35,8 @@ def test_reference_curation_fixture(spark):
     }
 
 
-def test_reference_quality_summaries(spark):
-    raw = reference_feed(spark)
+def test_quality_before_and_after_curation(spark):
+    raw = two_versions_and_an_outlier(spark)
     assert tuple(quality_summary(raw).first()) == (3, 0, 1, 2)
     assert tuple(quality_summary(curate(raw, bands(spark))).first()) == (1, 0, 0, 1)
 

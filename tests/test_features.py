@@ -19,7 +19,7 @@ def silver_rows(spark, prices_by_day, station="US-001"):
     return spark.createDataFrame(rows, SILVER)
 
 
-def test_reference_feature_fixture(spark):
+def test_eight_day_series(spark):
     start = dt.date(2026, 4, 1)
     silver = silver_rows(spark, [(start + dt.timedelta(days=i), 3.0 + 0.1 * i) for i in range(8)])
     out = build_features(silver).orderBy("effective_date").collect()
