@@ -74,17 +74,34 @@ def _materialize(df: DataFrame) -> DataFrame:
         return cached
 
 
+# Rows per partition of the training matrix; every tree level makes one pass over it.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """One partition per core, and more for large training sets.
+
+    Every tree level is one Spark job over these partitions, so extra small
+    partitions only add task overhead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, -(-rows // ROWS_PER_TRAINING_PARTITION))
+
+
 def fit_model(train: DataFrame, config: BoostingConfig = BoostingConfig()) -> FittedModel:
     """Fit fills, encoding and boosted trees on ``train`` (rows with the 12 inputs and the label)."""
     spark = train.sparkSession
     cat_fills, num_fills, vocabulary, _ = learn_preprocessing(train)
     stages = encoding.preprocessing_stages(spark, cat_fills, num_fills, vocabulary)
     prep = PipelineModel(stages=stages)
-    matrix = _materialize(prep.transform(train.select(*MODEL_FEATURES, LABEL)).select(encoding.FEATURES_COL, LABEL))
+    rows = train.count()
+    matrix = (prep.transform(train.select(*MODEL_FEATURES, LABEL)).select(encoding.FEATURES_COL, LABEL)
+              .repartition(training_partitions(spark, rows)))
+    matrix = _materialize(matrix)
     gbt = GBTRegressor(featuresCol=encoding.FEATURES_COL, labelCol=LABEL, predictionCol=PREDICTION_COL,
                        maxIter=config.n_trees, maxDepth=config.max_depth, stepSize=config.learning_rate,
                        subsamplingRate=config.row_sample, featureSubsetStrategy=str(config.feature_sample),
-                       seed=config.seed, maxBins=config.max_bins, lossType="squared", cacheNodeIds=True,
+                       seed=config.seed, maxBins=config.max_bins, lossType="squared",
                        checkpointInterval=10)
     trees = gbt.fit(matrix)
     if matrix.is_cached:
