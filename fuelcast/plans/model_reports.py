@@ -152,24 +152,37 @@ def score_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str, days: int = 7,
-                          config: TrainingConfig = TrainingConfig()) -> DataFrame:
-    """For each of the last ``days`` training days: fit on earlier days, score that day."""
+                          config: TrainingConfig = TrainingConfig(), concurrent_fits: int = 4) -> DataFrame:
+    """For each of the last ``days`` training days: fit on earlier days, score that day.
+
+    The fits are independent, so up to ``concurrent_fits`` of them are
+    submitted at once; each is a distributed Spark ML fit, and their many
+    small jobs share the cluster instead of running back to back.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = training_rows(inputs.daily_features(spark, folder)).checkpoint(eager=True)
-    last_days = [r[0] for r in rows.select("effective_date").distinct()
-                 .orderBy(F.col("effective_date").desc()).limit(days).collect()]
-    results = []
-    for day in sorted(last_days):
-        history = rows.filter(F.col("effective_date") < F.lit(day))
-        fit_rows = history.count()
-        if fit_rows < config.min_training_rows:
+    last_days = sorted(r[0] for r in rows.select("effective_date").distinct()
+                       .orderBy(F.col("effective_date").desc()).limit(days).collect())
+    fit_counts = {r[0]: r[1] for r in rows.groupBy("effective_date").count().collect()}
+    for day in last_days:
+        before = sum(n for d, n in fit_counts.items() if d < day)
+        if before < config.min_training_rows:
             raise PipelineConfigurationError(
-                f"{day}: need at least {config.min_training_rows} rows before the day, found {fit_rows}")
+                f"{day}: need at least {config.min_training_rows} rows before the day, found {before}")
+
+    def evaluate(day):
+        history = rows.filter(F.col("effective_date") < F.lit(day))
         model = boosting.fit_model(history, config.boosting)
         scored = model.predict(rows.filter(F.col("effective_date") == F.lit(day)))
         err = F.col(LABEL) - F.col("prediction")
         m = scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"),
                        F.avg(F.abs(err)).alias("mae")).first()
-        results.append((day, fit_rows, m["n"], m["rmse"], m["mae"]))
+        fit_rows = sum(n for d, n in fit_counts.items() if d < day)
+        return (day, fit_rows, m["n"], m["rmse"], m["mae"])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_fits, len(last_days)))) as pool:
+        results = list(pool.map(evaluate, last_days))
     return spark.createDataFrame(results, "evaluation_date date, fit_rows bigint, scored_rows bigint, "
                                           "rmse double, mae double")
 
