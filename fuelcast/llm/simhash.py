@@ -68,24 +68,31 @@ def link_prints(prints: DataFrame, distance: int) -> DataFrame:
     parts, ones, zeros = (roots[c].to_numpy() for c in ("part", "ones", "zeros"))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row for each range that a batch of fingerprints must meet."""
         upper = GrayIndex(ones.view(np.uint64), zeros.view(np.uint64))
         for batch in batches:
-            own, values = batch["part"].to_numpy(), batch["print"].to_numpy()
-            for query, node in upper.search(values.view(np.uint64), distance):
-                forward = parts[node] >= own[query]  # a pair of ranges meets once, in the later one
-                query, node = query[forward], node[forward]
-                yield pd.DataFrame({"target": parts[node], "member": parts[node] == own[query], "print": values[query]})
+            own, values = batch["part"].to_numpy(), batch["print"].to_numpy().view(np.uint64)
+            for query, node in upper.search(values, distance):
+                later = parts[node] > own[query]  # a pair of ranges meets once, in the later one
+                query, node = query[later], node[later]
+                order = np.argsort(node, kind="stable")
+                present, starts = np.unique(node[order], return_index=True)
+                guests = [values[at].tobytes() for at in np.split(query[order], starts[1:])] if len(order) else []
+                yield pd.DataFrame({"target": parts[present], "members": b"", "guests": guests})
+            order = np.argsort(own, kind="stable")
+            present, starts = np.unique(own[order], return_index=True)
+            members = [values[at].tobytes() for at in np.split(order, starts[1:])] if len(order) else []
+            yield pd.DataFrame({"target": present, "members": members, "guests": b""})
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        values, member = group["print"].to_numpy().view(np.uint64), group["member"].to_numpy()
-        members = np.sort(values[member])
-        members = members[np.argsort(gray_rank(members), kind="stable")]
-        both = np.concatenate([members, values[~member]])
+        members, guests = (np.frombuffer(b"".join(group[c]), np.uint64) for c in ("members", "guests"))
+        members = members[np.argsort(gray_rank(members))]
+        both = np.concatenate([members, guests])
         root = link_roots(len(both), GrayIndex.of_prints(members).search(both, distance))
         linked = root != np.arange(len(both))
         return pd.DataFrame({"a": both[linked].view(np.int64), "b": both[root[linked]].view(np.int64)})
 
-    return (ranges.mapInPandas(route, "target int, member boolean, print bigint")
+    return (ranges.mapInPandas(route, "target int, members binary, guests binary")
             .groupBy("target").applyInPandas(match, "a bigint, b bigint"))
 
 
