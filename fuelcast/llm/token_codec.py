@@ -38,7 +38,8 @@ class Lanes:
                 self._next(np.arange(n))
 
     def _next(self, lanes: np.ndarray) -> None:
-        self.code[lanes] = self.code[lanes] << _U(16) | self.words[self.at[lanes], lanes]
+        at = np.minimum(self.at[lanes], len(self.words) - 1)  # a damaged block may run past its end
+        self.code[lanes] = self.code[lanes] << _U(16) | self.words[at, lanes]
         self.at[lanes] += 1
 
     def target(self, lanes, bits: int) -> np.ndarray:
@@ -147,7 +148,7 @@ def _code(lanes: Lanes, mixer: Mixer, lengths: np.ndarray, symbols: np.ndarray)
             if decoding:
                 value = lanes.target(rest, BITS) + (rest << BITS)
                 place = np.searchsorted(mixer.starts, value, "right") - 1
-                symbol[rest] = place - mixer.base[rest]
+                symbol[rest] = np.minimum(place, mixer.base[rest + 1] - 1) - mixer.base[rest]
             else:
                 place = mixer.base[rest] + symbol[rest]
             start = mixer.starts[place]
