@@ -10,7 +10,7 @@ as ``ceil((v - min) / span * 2^b) - 1`` clamped to ``[0, 2^b - 1]``.  Rounding
 in that formula can miss by one cell for a value within an ulp of a cell edge
 (for example a longitude of 1e-300, where ``v + 180`` rounds to 180), so the
 index is then checked against the cell's own edges, which are exact doubles,
-and moved by one where needed; the result equals bisection for every double.
+and moved by one where needed; the result then equals bisection.
 The two indexes are interleaved with shifts and masks and cut into base-32
 characters.
 """
@@ -31,6 +31,8 @@ def _as_col(col: Column | str) -> Column:
 def _axis_guess(value: Column, low: float, span: float, bits: int) -> Column:
     """Closed-form cell index, clamped to the grid (may miss by one at an edge)."""
     cells = float(1 << bits)
+    # Clamped first: far outside the range, the index would not fit a long.
+    value = F.least(F.greatest(value, F.lit(low)), F.lit(low + span))
     raw = F.ceil((value - F.lit(low)) * F.lit(cells) / F.lit(span)) - F.lit(1)
     return F.least(F.greatest(raw, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
 

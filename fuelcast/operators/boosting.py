@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.operators import encoding
+from fuelcast.runtime import shared_work_dir
 from fuelcast.settings import (CATEGORICAL_FEATURES, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, BoostingConfig)
 
 log = logging.getLogger(__name__)
@@ -63,29 +64,19 @@ def learn_preprocessing(train: DataFrame) -> tuple[dict, dict, dict, DataFrame]:
     return cat_fills, num_fills, vocabulary, vocab_df
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint when one is configured."""
-    try:
-        return df.checkpoint(eager=True)
-    except Exception:  # no checkpoint folder: keep the rows cached instead
-        log.warning("no checkpoint folder configured; caching the training matrix")
-        cached = df.persist()
-        cached.count()
-        return cached
-
-
 # Rows per partition of the training matrix; every tree level makes one pass over it.
-ROWS_PER_TRAINING_PARTITION = 100_000
+ROWS_PER_TRAINING_PARTITION = 10_000
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
-    """One partition per core, and more for large training sets.
+def training_order(train: DataFrame) -> DataFrame:
+    """The model's inputs and label, placed and sorted by their own values.
 
-    Every tree level is one Spark job over these partitions, so extra small
-    partitions only add task overhead.
+    Trees sample rows by partition and position.  As both depend on the rows
+    alone, the same rows and seed give the same model on any cluster.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    columns = [*MODEL_FEATURES, LABEL]
+    n = max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))
+    return train.select(*columns).repartition(n, *columns).sortWithinPartitions(*columns)
 
 
 def fit_model(train: DataFrame, config: BoostingConfig = BoostingConfig()) -> FittedModel:
@@ -94,18 +85,14 @@ def fit_model(train: DataFrame, config: BoostingConfig = BoostingConfig()) -> Fi
     cat_fills, num_fills, vocabulary, _ = learn_preprocessing(train)
     stages = encoding.preprocessing_stages(spark, cat_fills, num_fills, vocabulary)
     prep = PipelineModel(stages=stages)
-    rows = train.count()
-    matrix = (prep.transform(train.select(*MODEL_FEATURES, LABEL)).select(encoding.FEATURES_COL, LABEL)
-              .repartition(training_partitions(spark, rows)))
-    matrix = _materialize(matrix)
+    shared_work_dir(spark)  # names the checkpoint folder
+    matrix = prep.transform(training_order(train)).select(encoding.FEATURES_COL, LABEL).checkpoint(eager=True)
     gbt = GBTRegressor(featuresCol=encoding.FEATURES_COL, labelCol=LABEL, predictionCol=PREDICTION_COL,
                        maxIter=config.n_trees, maxDepth=config.max_depth, stepSize=config.learning_rate,
                        subsamplingRate=config.row_sample, featureSubsetStrategy=str(config.feature_sample),
                        seed=config.seed, maxBins=config.max_bins, lossType="squared",
                        checkpointInterval=10)
     trees = gbt.fit(matrix)
-    if matrix.is_cached:
-        matrix.unpersist()
     return FittedModel(PipelineModel(stages=[*stages, trees]), cat_fills, num_fills, vocabulary)
 
 

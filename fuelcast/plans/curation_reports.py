@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.functions.geohash import with_geohash
+from fuelcast.operators.curation import CURATED_COLUMNS
 from fuelcast.operators.quality import quality_summary
-from fuelcast.plans import inputs, sql_common
+from fuelcast.plans import inputs, jobs, sql_common
+from fuelcast.runtime import new_work_path
 
 
 def curate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated readings: typed, normalised, complete, one per report, in band."""
-    return inputs.curated_readings(spark, folder)
+    """Curate the raw readings into a stored table: typed, normalised, complete, one per report, in band.
+
+    Logs a quality summary and fails, before writing, if no curated row remains.
+    """
+    stored = jobs.curate_and_store(spark, inputs.raw_readings(spark, folder), inputs.price_bands(spark, folder),
+                                   new_work_path(spark, "curated"), ingested_at=inputs.REPORT_LOAD_TIME)
+    return stored.select(*CURATED_COLUMNS)
 
 
 def bronze_quality_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.operators.features import on_latest_day
-from fuelcast.plans import inputs, sql_common
+from fuelcast.operators.features import build_features, on_latest_day
+from fuelcast.plans import inputs, jobs, sql_common
+from fuelcast.runtime import new_work_path
 
 
 def build_daily_features(spark: SparkSession, folder: str) -> DataFrame:
-    """One feature row per series and day."""
-    return inputs.daily_features(spark, folder)
+    """Build the stored table of one feature row per series and day."""
+    return jobs.publish(build_features(inputs.curated_readings(spark, folder)), new_work_path(spark, "features"))
 
 
 def latest_day_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fuelcast.errors import PipelineConfigurationError
 from fuelcast.operators import boosting, encoding, scoring
 from fuelcast.operators.training import split_training_rows, training_rows
-from fuelcast.plans import inputs, modeling, sql_common
+from fuelcast.plans import inputs, jobs, modeling, sql_common
+from fuelcast.runtime import new_work_path
 from fuelcast.settings import LABEL, MODEL_FEATURES, SERIES_KEY, TrainingConfig
 
 
@@ -140,9 +141,10 @@ def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day forecasts for every series observed on the latest feature day."""
+    """Store next-day forecasts for every series observed on the latest feature day."""
     root, model = _model(spark, folder)
-    return scoring.score_latest(model, inputs.daily_features(spark, folder), root)
+    predictions = scoring.score_latest(model, inputs.daily_features(spark, folder), root)
+    return jobs.publish(predictions, new_work_path(spark, "predictions"))
 
 
 def score_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +154,7 @@ def score_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str, days: int = 7,
-                          config: TrainingConfig = TrainingConfig(), concurrent_fits: int = 4) -> DataFrame:
+                          config: TrainingConfig = TrainingConfig(), concurrent_fits: int = 7) -> DataFrame:
     """For each of the last ``days`` training days: fit on earlier days, score that day.
 
     The fits are independent, so up to ``concurrent_fits`` of them are

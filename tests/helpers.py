@@ -6,10 +6,10 @@ from fuelcast.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 
 # A made-up raw reading; tests override single fields of it.
 BASE = {
-    "event_id": "evt-1", "country_code": "br", "region_code": "df", "city": "brasilia", "station_id": "br-001",
-    "brand": "ipiranga", "fuel_type": "gasoline", "currency": "brl", "price": 5.99, "tax_percent": 27.0,
-    "latitude": -15.793889, "longitude": -47.882778, "effective_date": "2026-04-01",
-    "collected_at": "2026-04-01T10:00:00", "source_api": "mock-api",
+    "event_id": "report-7", "country_code": "br", "region_code": "sp", "city": "campinas", "station_id": "br-704",
+    "brand": "azulina", "fuel_type": "gasoline", "currency": "brl", "price": 6.12, "tax_percent": 24.5,
+    "latitude": -22.905611, "longitude": -47.060833, "effective_date": "2026-04-01",
+    "collected_at": "2026-04-01T10:00:00", "source_api": "test-feed",
 }
 
 

@@ -16,9 +16,8 @@ LOAD = "2026-04-02T00:00:00Z"
 def two_versions_and_an_outlier(spark):
     return raw_rows(spark,
                     {},
-                    {"price": 6.09, "collected_at": "2026-04-01T11:00:00"},
-                    {"event_id": "evt-2", "station_id": "br-002", "brand": "shell", "price": 50.0,
-                     "latitude": -15.793, "longitude": -47.883})
+                    {"price": 6.21, "collected_at": "2026-04-01T11:00:00"},
+                    {"event_id": "report-8", "station_id": "br-705", "brand": "verdina", "price": 71.0})
 
 
 def test_two_versions_and_an_outlier(spark):
@@ -27,10 +26,10 @@ def test_two_versions_and_an_outlier(spark):
     row = out[0].asDict()
     assert list(row) == CURATED_COLUMNS
     assert row == {
-        "event_id": "evt-1", "country_code": "BR", "region_code": "DF", "city": "Brasilia", "station_id": "BR-001",
-        "brand": "IPIRANGA", "fuel_type": "GASOLINE", "currency": "BRL", "price": 6.09, "tax_percent": 27.0,
-        "latitude": -15.793889, "longitude": -47.882778, "effective_date": dt.date(2026, 4, 1),
-        "collected_at_ts": dt.datetime(2026, 4, 1, 11, 0), "source_api": "MOCK-API",
+        "event_id": "report-7", "country_code": "BR", "region_code": "SP", "city": "Campinas", "station_id": "BR-704",
+        "brand": "AZULINA", "fuel_type": "GASOLINE", "currency": "BRL", "price": 6.21, "tax_percent": 24.5,
+        "latitude": -22.905611, "longitude": -47.060833, "effective_date": dt.date(2026, 4, 1),
+        "collected_at_ts": dt.datetime(2026, 4, 1, 11, 0), "source_api": "TEST-FEED",
         "ingested_at": dt.datetime(2026, 4, 2, 0, 0),
     }
 
@@ -53,7 +52,7 @@ def test_ids_keep_case_and_blank_ids_merge(spark):
     raw = raw_rows(spark, {"event_id": "a"}, {"event_id": "A"}, {"event_id": "   ", "price": 5.0},
                    {"event_id": "", "price": 6.0, "collected_at": "2026-04-01T12:00:00"})
     out = sorted((r.event_id, r.price) for r in curate(raw, bands(spark)).collect())
-    assert out == [("", 6.0), ("A", 5.99), ("a", 5.99)]
+    assert out == [("", 6.0), ("A", 6.12), ("a", 6.12)]
 
 
 def test_newest_version_out_of_band_removes_event(spark):
@@ -63,7 +62,7 @@ def test_newest_version_out_of_band_removes_event(spark):
 
 def test_newest_version_without_price_falls_back(spark):
     raw = raw_rows(spark, {}, {"price": None, "collected_at": "2026-04-01T12:00:00"})
-    assert [r.price for r in curate(raw, bands(spark)).collect()] == [5.99]
+    assert [r.price for r in curate(raw, bands(spark)).collect()] == [6.12]
 
 
 def test_exact_ties_pick_smallest_row_under_any_partitioning(spark):
@@ -91,7 +90,7 @@ def test_quality_counts_ids_not_surplus_rows(spark):
     raw = raw_rows(spark, {"station_id": "A"}, {"station_id": "A"}, {"station_id": None},
                    {"event_id": None, "price": float("nan"), "station_id": "A"},
                    {"event_id": None, "price": None, "station_id": "A"})
-    # Ids evt-1 (3 rows) and null (2 rows) repeat; stations are A and null.
+    # Ids report-7 (3 rows) and null (2 rows) repeat; stations are A and null.
     assert tuple(quality_summary(raw).first()) == (5, 1, 2, 2)
 
 
@@ -114,3 +113,12 @@ def test_rejected_readings_law_and_reasons(spark):
                    ("gone", "out_of_band"), ("gone", "superseded"), ("keep", "superseded")]
     assert rejected.count() + curate(raw, bands(spark)).count() == raw.count()
     assert rejected.columns[-1] == "reason" and rejected.filter(F.col("price") == 50.0).count() == 1
+
+
+def test_rejected_readings_do_not_depend_on_the_layout(spark):
+    copies = [{"event_id": "a", "price": 6.0}] * 3 + [{"event_id": "a", "price": 6.0, "collected_at": "2026-03-01T10:00:00"}] * 2
+    raw = raw_rows(spark, *copies, {"event_id": "b", "price": 600.0}, {"event_id": "b", "price": 600.0}, {"event_id": None})
+    expected = {("a", "superseded"): 4, ("b", "superseded"): 1, ("b", "out_of_band"): 1, (None, "incomplete"): 1}
+    for parts in (1, 3, 13):
+        rows = rejected_readings(raw.repartition(parts), bands(spark)).groupBy("event_id", "reason").count().collect()
+        assert {(r["event_id"], r["reason"]): r["count"] for r in rows} == expected

@@ -121,3 +121,10 @@ def test_string_cleanup(spark):
     rows = df.select(normalize_city("city").alias("c"), normalize_code("country").alias("k"),
                      normalize_code("fuel").alias("f")).collect()
     assert [tuple(r) for r in rows] == [("Winston-salem", "BR", "GASOLINE\t"), ("São  Paulo", "US", "DIESEL")]
+
+
+def test_geohash_of_values_far_outside_the_range_is_the_edge_cell(spark):
+    from fuelcast.functions.geohash import with_geohash
+    rows = [(-1e18, 0.5), (-90.0, 0.5), (float("-inf"), 0.5), (float("inf"), 1e300), (90.0, 180.0)]
+    cells = [r["geohash"] for r in with_geohash(spark.createDataFrame(rows, "latitude double, longitude double")).collect()]
+    assert cells[0] == cells[1] == cells[2] and cells[3] == cells[4]

@@ -66,3 +66,13 @@ def test_overwrite_replaces_and_partitions(spark, tmp_path):
     overwrite(df.filter("v = 1"), out, partition_by=["effective_date"])
     assert spark.read.parquet(out).count() == 1
     assert any(p.startswith("effective_date=") for p in os.listdir(out))
+
+
+def test_only_whole_objects_and_bare_numbers_are_read(spark):
+    from fuelcast.sources.raw import parse_raw_lines
+    # Deliberately corrupted lines, made up for this test.
+    lines = ['{"event_id": "a", "price": 2.5}', '{"event_id": "b", "price": 2.5} tail', '{"event_id": "c", "price"',
+             '{"event_id": "d", "price": "NaN"}', '{"event_id": "e", "price": NaN}', '{"event_id": "f"}{"event_id": "g"}']
+    rows = parse_raw_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [(r["event_id"], None if r["price"] is None else str(r["price"])) for r in rows] == [
+        ("a", "2.5"), (None, None), (None, None), ("d", None), ("e", "nan"), (None, None)]
