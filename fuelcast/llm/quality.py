@@ -50,7 +50,8 @@ def measure(docs: DataFrame) -> DataFrame:
 def _measures() -> dict[str, Column]:
     return {"mean_word_chars": F.col("word_chars") / F.nullif("n_words", F.lit(0)),
             "symbols_per_word": F.col("n_symbols") / F.nullif("n_words", F.lit(0)),
-            "dup_line_share": F.col("n_dup_lines") / F.nullif("n_lines", F.lit(0))}
+            # One line said twice is no pattern, however few lines a text has.
+            "dup_line_share": F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.nullif("n_lines", F.lit(0))}
 
 
 def limits(measured: DataFrame, width: float, min_documents: int) -> DataFrame:
