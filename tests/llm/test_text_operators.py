@@ -121,6 +121,15 @@ def test_quality_limits_follow_the_group(spark):
     assert not kept.pop(999) and all(kept.values())
 
 
+def test_quality_tolerates_one_repeated_line_in_a_short_text(spark):
+    rng = random.Random(2)
+    rows = [(i, random_words(rng, 60)) for i in range(150)]
+    rows += [(998, f"same line\n{random_words(rng, 20)}\nsame line"),
+             (999, "\n".join(["same line", random_words(rng, 40)] + ["same line"] * 4))]
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(frame(spark, rows)).collect()}
+    assert kept[998] and not kept[999]
+
+
 def test_lines_on_many_sites_stay_once(spark):
     rows = [(i, f"own line {i}\nshared by all\n{'on few sites' if i < 3 else 'x' + str(i)}") for i in range(12)] + ODD
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_spread_lines(frame(spark, rows), min_sites=12).collect()}
