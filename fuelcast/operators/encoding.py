@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.errors import PipelineConfigurationError
+from fuelcast.operators.quantiles import exact_quantiles
 from fuelcast.runtime import broadcast_if_small
 from fuelcast.settings import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -45,44 +46,10 @@ def _numeric_values(train: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def exact_medians(values: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Exact median of ``value`` per ``column_name``; nulls ignored.
-
-    An exact percentile would hold every distinct value of a column in one
-    task.  Instead an approximate percentile (rank error at most
-    n / accuracy) brackets the two middle ranks, the values below the
-    bracket are only counted, and the few distinct values inside it are
-    ranked exactly.  A bracket that misses falls back to the full range.
-    """
-    vals = values.filter(F.col("value").isNotNull())
-    spread = 3.0 / accuracy
-    stats = vals.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)], accuracy).alias("b"),
-        F.min("value").alias("lo_all"), F.max("value").alias("hi_all"))
-    stats = stats.select("column_name", "n",
-                         F.floor((F.col("n") + 1) / 2).alias("k1"), (F.floor(F.col("n") / 2) + 1).alias("k2"),
-                         F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"), "lo_all", "hi_all")
-    stats = broadcast_if_small(stats)
-    checked = vals.join(stats, "column_name").groupBy("column_name").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.count_if(F.col("value") <= F.col("hi")).alias("upto"))
-    bracket = stats.join(checked, "column_name")
-    ok = (F.col("below") < F.col("k1")) & (F.col("upto") >= F.col("k2"))
-    bracket = bracket.select(
-        "column_name", "k1", "k2",
-        F.when(ok, F.col("lo")).otherwise(F.col("lo_all")).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("hi_all")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"))
-    bracket = broadcast_if_small(bracket)
-    inside = (vals.join(bracket, "column_name")
-              .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .groupBy("column_name", "value", "below", "k1", "k2").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("upto", F.col("below") + F.sum("c").over(w))
-    ranked = ranked.withColumn("first", F.col("upto") - F.col("c") + 1)
-    v1 = F.min(F.when((F.col("first") <= F.col("k1")) & (F.col("upto") >= F.col("k1")), F.col("value")))
-    v2 = F.min(F.when((F.col("first") <= F.col("k2")) & (F.col("upto") >= F.col("k2")), F.col("value")))
-    return ranked.groupBy("column_name").agg(((v1 + v2) / 2).alias("fill_value"))
+    """Exact median of ``value`` per ``column_name``; nulls ignored."""
+    n = F.col("n")
+    medians = exact_quantiles(values, ["column_name"], 0.5, F.floor((n + 1) / 2), F.floor(n / 2) + 1, accuracy)
+    return medians.withColumnRenamed("quantile", "fill_value")
 
 
 def numeric_fill_values(train: DataFrame, columns: list[str] = NUMERIC_FEATURES) -> DataFrame:

@@ -99,3 +99,17 @@ def forecast_run_conflicts(forecasts: DataFrame) -> DataFrame:
         F.min("predicted_price_next_day").alias("min_prediction"),
         F.max("predicted_price_next_day").alias("max_prediction"),
     ).filter(F.col("rows") >= 2)
+
+
+def forecast_drift(forecasts: DataFrame, features: DataFrame, stored_models: DataFrame) -> DataFrame:
+    """Per model and predicted day, live rmse against the holdout rmse stored with the model.
+
+    ``drift`` is positive when live errors are larger, and null when the day
+    has no observed price or the model no stored metrics.
+    """
+    err = F.col("predicted_price_next_day") - F.col("actual")
+    live = forecasts_with_actuals(forecasts, features).groupBy("model_uri", "prediction_for_date").agg(
+        F.count(F.lit(1)).alias("forecast_rows"), F.count("actual").alias("matched_rows"),
+        F.sqrt(F.avg(err * err)).alias("live_rmse"))
+    stored = stored_models.select("model_uri", F.col("rmse").alias("holdout_rmse"))
+    return live.join(stored, "model_uri", "left").withColumn("drift", F.col("live_rmse") - F.col("holdout_rmse"))

@@ -8,7 +8,9 @@ the shuffle, so a hot group never ships more than k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.operators.features import add_cells, daily_aggregates, series_window
@@ -176,8 +178,8 @@ LATEST_STATION_COLUMNS = ["station_id", "fuel_type", "event_id", "brand", "city"
                           "collected_at_ts", "latitude", "longitude"]
 
 
-def latest_station_prices(curated: DataFrame) -> DataFrame:
-    """Most recently collected reading per (station, fuel).
+def latest_station_prices(curated: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Most recently collected reading per (station, fuel), with ``extra_columns`` of that reading.
 
     The rank-one filter runs as a partial top-1 in every task before the
     shuffle, so the busiest station moves one row per task.
@@ -185,7 +187,7 @@ def latest_station_prices(curated: DataFrame) -> DataFrame:
     ranked = top_k_per_group(
         curated.filter(F.col("station_id").isNotNull()), ["station_id", "fuel_type"],
         [F.col("collected_at_ts").desc(), F.col("effective_date").desc(), F.col("event_id").asc()], 1)
-    return ranked.select(*LATEST_STATION_COLUMNS)
+    return ranked.select(*LATEST_STATION_COLUMNS, *extra_columns)
 
 
 def approx_cell_station_counts(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -223,12 +225,16 @@ def late_readings_report(curated: DataFrame) -> DataFrame:
     )
 
 
-def invalid_coordinate_readings(curated: DataFrame) -> DataFrame:
+def coordinate_problem() -> Column:
+    """Why a reading's coordinates cannot be a station's position; null if they can."""
     lat, lon = F.col("latitude"), F.col("longitude")
     out_of_range = (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180)
     zero = (lat == 0) & (lon == 0)
-    problem = F.when(out_of_range, F.lit("out_of_range")).when(zero, F.lit("zero_point"))
-    return (curated.select("event_id", "station_id", "latitude", "longitude", problem.alias("problem"))
+    return F.when(out_of_range, F.lit("out_of_range")).when(zero, F.lit("zero_point"))
+
+
+def invalid_coordinate_readings(curated: DataFrame) -> DataFrame:
+    return (curated.select("event_id", "station_id", "latitude", "longitude", coordinate_problem().alias("problem"))
             .filter(F.col("problem").isNotNull()))
 
 
@@ -250,3 +256,16 @@ def station_cell_changes(curated: DataFrame) -> DataFrame:
         F.max("effective_date").alias("last_date"))
     n_cells = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
     return per_cell.withColumn("__cells", n_cells).filter(F.col("__cells") >= 2).drop("__cells")
+
+
+def source_reconciliation(readings: DataFrame, feed: DataFrame) -> DataFrame:
+    """Mean prices of two curated sources where both price a station, fuel and day."""
+    key = ["effective_date", "country_code", "station_id", "fuel_type"]
+
+    def per_key(curated: DataFrame, prefix: str) -> DataFrame:
+        return curated.where(F.col("station_id").isNotNull()).groupBy(*key).agg(
+            F.count(F.lit(1)).alias(f"{prefix}readings"), F.avg("price").alias(f"{prefix}avg_price"))
+
+    both = per_key(readings, "").join(per_key(feed, "feed_"), key)
+    return both.select(*key, "readings", "feed_readings", "avg_price", "feed_avg_price",
+                       safe_ratio(F.col("feed_avg_price"), F.col("avg_price")).alias("price_ratio"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.operators import forecast_eval
 from fuelcast.plans import inputs, sql_common
+from fuelcast.sources import tables
 
 
 def forecast_accuracy_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +30,12 @@ def forecast_run_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_eval.forecast_run_conflicts(inputs.stored_forecasts(spark, folder))
 
 
+def forecast_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and day, how far live errors drift from the model's holdout error."""
+    return forecast_eval.forecast_drift(inputs.stored_forecasts(spark, folder), inputs.daily_features(spark, folder),
+                                        tables.load(spark, folder, tables.STORED_MODELS))
+
+
 _F = sql_common.feature_ctes()
 _MATCH = """f.prediction_for_date = a.effective_date AND f.country_code = a.country_code
   AND f.fuel_type = a.fuel_type AND f.geohash = a.geohash AND f.brand IS NOT DISTINCT FROM a.brand"""
@@ -62,3 +69,11 @@ FORECAST_RUN_CONFLICTS_SQL = """SELECT effective_date, country_code, fuel_type,
   CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT predicted_price_next_day) AS BIGINT) AS distinct_predictions,
   min(predicted_price_next_day) AS min_prediction, max(predicted_price_next_day) AS max_prediction
 FROM forecasts GROUP BY effective_date, country_code, fuel_type, brand, geohash, model_uri HAVING count(*) >= 2"""
+
+FORECAST_DRIFT_MONITOR_SQL = f"""WITH {_F},
+live AS (SELECT f.model_uri, f.prediction_for_date, CAST(count(*) AS BIGINT) AS forecast_rows,
+  CAST(count(a.avg_price) AS BIGINT) AS matched_rows,
+  sqrt(avg((f.predicted_price_next_day - a.avg_price) ^ 2)) AS live_rmse
+  FROM forecasts f LEFT JOIN features a ON {_MATCH} GROUP BY ALL)
+SELECT live.*, m.rmse AS holdout_rmse, live_rmse - m.rmse AS drift
+FROM live LEFT JOIN stored_models m USING (model_uri)"""

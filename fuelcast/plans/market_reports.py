@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelcast.operators import reports
+from fuelcast.operators import proximity, reports, trends
 from fuelcast.operators.features import on_latest_day
 from fuelcast.plans import inputs, sql_common
 
@@ -107,6 +107,18 @@ def station_cell_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.station_cell_changes(inputs.curated_readings(spark, folder))
 
 
+def price_history_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly price summaries per series, for long-range trend charts."""
+    return trends.price_history(inputs.daily_features(spark, folder))
+
+
+def nearby_station_prices(spark: SparkSession, folder: str, radius_km: float = 5.0) -> DataFrame:
+    """Each station's current price against those of competitors within ``radius_km``."""
+    curated = inputs.curated_readings(spark, folder)
+    board = reports.latest_station_prices(curated, ["country_code"])
+    return proximity.nearby_prices(board.where(reports.coordinate_problem().isNull()), radius_km)
+
+
 _F = sql_common.feature_ctes()
 _C = sql_common.curated_ctes()
 _GH = sql_common.geohash_sql()
@@ -231,3 +243,24 @@ cells AS (SELECT *, {_GH} AS geohash FROM curated WHERE station_id IS NOT NULL),
 p AS (SELECT station_id, geohash, CAST(count(*) AS BIGINT) AS readings, min(effective_date) AS first_date,
   max(effective_date) AS last_date FROM cells GROUP BY ALL)
 SELECT * FROM p WHERE station_id IN (SELECT station_id FROM p GROUP BY station_id HAVING count(*) >= 2)"""
+
+PRICE_HISTORY_ROLLUP_SQL = f"""WITH {_F},
+p AS (SELECT 'week' AS period, CAST(date_trunc('week', effective_date) AS DATE) AS period_start, * FROM features
+  UNION ALL SELECT 'month', CAST(date_trunc('month', effective_date) AS DATE), * FROM features)
+SELECT period, period_start, country_code, fuel_type, brand, geohash, CAST(count(*) AS BIGINT) AS observed_days,
+  avg(avg_price) AS avg_price, min(avg_price) AS min_price, max(avg_price) AS max_price,
+  arg_min(avg_price, effective_date) AS first_price, arg_max(avg_price, effective_date) AS last_price
+FROM p GROUP BY period, period_start, country_code, fuel_type, brand, geohash"""
+
+NEARBY_STATION_PRICES_SQL = f"""WITH {_C},
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id, fuel_type ORDER BY collected_at_ts DESC,
+  effective_date DESC, event_id ASC) AS rn FROM curated WHERE station_id IS NOT NULL),
+b AS (SELECT *, cos(radians(latitude)) * cos(radians(longitude)) AS x, cos(radians(latitude)) * sin(radians(longitude)) AS y,
+  sin(radians(latitude)) AS z FROM r WHERE rn = 1 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  AND NOT (latitude = 0 AND longitude = 0))
+SELECT a.station_id, a.fuel_type, a.price, CAST(count(c.price) AS BIGINT) AS competitors,
+  CAST(count(*) FILTER (WHERE c.price < a.price) AS BIGINT) AS cheaper_competitors,
+  min(c.price) AS min_competitor_price, avg(c.price) AS avg_competitor_price
+FROM b a LEFT JOIN b c ON a.station_id <> c.station_id AND a.fuel_type = c.fuel_type AND a.country_code = c.country_code
+  AND sqrt((a.x - c.x) ^ 2 + (a.y - c.y) ^ 2 + (a.z - c.z) ^ 2) <= 2 * sin(5 / 6371 / 2)
+GROUP BY a.station_id, a.fuel_type, a.price"""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.errors import PipelineConfigurationError
-from fuelcast.operators import boosting, encoding, scoring
+from fuelcast.operators import boosting, drift, encoding, scoring
+from fuelcast.operators.features import latest_date
+from fuelcast.operators.quantiles import exact_quantiles
 from fuelcast.operators.training import split_training_rows, training_rows
 from fuelcast.plans import inputs, jobs, modeling, sql_common
 from fuelcast.runtime import new_work_path
@@ -147,6 +149,27 @@ def score_latest_day(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish(predictions, new_work_path(spark, "predictions"))
 
 
+def forecast_intervals(spark: SparkSession, folder: str, percent: int = 90) -> DataFrame:
+    """Next-day forecasts with a price range that held for ``percent`` of the market's holdout errors."""
+    market = ["country_code", "fuel_type"]
+    root, model = _model(spark, folder)
+    errors = holdout_predictions(spark, folder).select(*market, F.abs(F.col("label") - F.col("prediction")).alias("value"))
+    rank = F.ceil(F.col("n") * percent / 100)
+    margins = exact_quantiles(errors, market, percent / 100, rank, rank)
+    forecasts = scoring.score_latest(model, inputs.daily_features(spark, folder), root)
+    price = F.col("predicted_price_next_day")
+    return forecasts.join(margins, market, "left").select(
+        "effective_date", *SERIES_KEY, "prediction_for_date", price,
+        (price - F.col("quantile")).alias("lower_price"), (price + F.col("quantile")).alias("upper_price"))
+
+
+def model_input_drift(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Per model input, how far the last ``days`` days differ from the rows the model was trained on."""
+    features = inputs.daily_features(spark, folder)
+    live = features.where(F.col("effective_date") > F.date_sub(F.lit(latest_date(features)), days))
+    return drift.input_drift(_train(spark, folder), live)
+
+
 def score_history(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts for every historical feature row, beside the next observed price."""
     _, model = _model(spark, folder)

@@ -8,6 +8,7 @@ PRICE_READINGS = "price_readings"
 PRICE_BANDS = "price_bands"
 FEED_LINES = "feed_lines"
 FORECASTS = "forecasts"
+STORED_MODELS = "stored_models"
 
 
 def table_path(folder: str, name: str) -> str:
