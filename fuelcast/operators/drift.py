@@ -41,6 +41,11 @@ def categorical_drift(train: DataFrame, live: DataFrame, columns: list[str] = CA
         (F.sum(F.when(known, F.abs(share["train"] - share["live"]))) / 2).alias("distance"))
 
 
+def _steps(points: str, step: int) -> Column:
+    """Where a side's distribution function rises, marked by ``step``."""
+    return F.transform(points, lambda x: F.struct(x.alias("x"), F.lit(step).alias("step")))
+
+
 def numeric_drift(train: DataFrame, live: DataFrame, columns: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """Null shares, and the greatest difference between the two distribution functions (within 0.003).
 
@@ -54,8 +59,7 @@ def numeric_drift(train: DataFrame, live: DataFrame, columns: list[str] = NUMERI
         *[F.try_divide(F.count_if(F.col(f"in_{side}") & F.col("value").isNull()).cast("double"), F.count_if(f"in_{side}"))
           .alias(f"{side}_null_share") for side in ("train", "live")],
         *[sketch.alias(name) for name, sketch in sketches.items()])
-    steps = F.concat(*[F.transform(f"{side}_points", lambda x, step=step: F.struct(x.alias("x"), F.lit(step).alias("step")))
-                       for side, step in (("train", 1), ("live", -1))])
+    steps = F.concat(_steps("train_points", 1), _steps("live_points", -1))
     shares = ["train_null_share", "live_null_share"]
     apart = F.abs(F.sum("step").over(Window.partitionBy("input_name").orderBy("x"))) / QUANTILES
     return (sides.select("input_name", *shares, F.inline_outer(steps)).withColumn("apart", apart)

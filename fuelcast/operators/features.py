@@ -80,25 +80,9 @@ def latest_date(features: DataFrame, date_col: str = "effective_date"):
 
 
 def on_latest_day(df: DataFrame, date_col: str = "effective_date") -> DataFrame:
-    """Rows dated on the greatest date of ``df``, as one lazy plan.
+    """Rows dated on the greatest date of ``df``; none when it has no dates.
 
-    The one-row maximum is broadcast and joined back; both branches share
-    the same upstream exchanges, so the input is computed once.
+    The day is found first and applied as a literal, so that a table stored by
+    day is read for that day alone.
     """
-    top = df.agg(F.max(date_col).alias("__latest"))
-    return df.join(F.broadcast(top), F.col(date_col) == F.col("__latest"), "left_semi")
-
-
-def latest_snapshot(features: DataFrame, day=None, date_col: str = "effective_date") -> DataFrame:
-    """Rows dated on the table's latest day (or on ``day``).
-
-    The day is computed once and applied as a literal, so on a stored table
-    it reaches the scan as a pushed (or partition) filter.
-    """
-    from fuelcast.errors import PipelineConfigurationError
-
-    if day is None:
-        day = latest_date(features, date_col)
-    if day is None:
-        raise PipelineConfigurationError("the feature table has no dates")
-    return features.filter(F.col(date_col) == F.lit(day))
+    return df.where(F.col(date_col) == F.lit(latest_date(df, date_col)))

@@ -190,7 +190,7 @@ def latest_station_prices(curated: DataFrame, extra_columns: Sequence[str] = ())
     return ranked.select(*LATEST_STATION_COLUMNS, *extra_columns)
 
 
-def approx_cell_station_counts(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_cell_station_counts(curated: DataFrame, rsd: float = 0.025) -> DataFrame:
     cells = add_cells(curated.select("effective_date", "country_code", "fuel_type", "brand", "station_id",
                                      "latitude", "longitude"))
     return cells.groupBy(*DAILY_KEY).agg(F.approx_count_distinct("station_id", rsd).alias("approx_stations"))

@@ -45,10 +45,11 @@ def curated_readings(spark: SparkSession, folder: str, ingested_at=REPORT_LOAD_T
     def build():
         return curate(raw_readings(spark, folder), price_bands(spark, folder), ingested_at=ingested_at)
     return materialized.stored(spark, "curated", _raw_paths(folder), build,
-                               extra=str(ingested_at)).select(*CURATED_COLUMNS)
+                               extra=str(ingested_at), partition_by="effective_date").select(*CURATED_COLUMNS)
 
 
 def daily_features(spark: SparkSession, folder: str) -> DataFrame:
     """Daily features of the folder's curated readings, stored once and then read."""
     return materialized.stored(spark, "features", _raw_paths(folder),
-                               lambda: build_features(curated_readings(spark, folder))).select(*FEATURE_COLUMNS)
+                               lambda: build_features(curated_readings(spark, folder)),
+                               partition_by="effective_date").select(*FEATURE_COLUMNS)

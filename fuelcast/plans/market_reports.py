@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.operators import proximity, reports, trends
-from fuelcast.operators.features import on_latest_day
+from fuelcast.operators.features import latest_date, on_latest_day
 from fuelcast.plans import inputs, sql_common
 
 
@@ -23,10 +23,8 @@ def daily_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def top_movers_latest_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """On the latest day, the k series per country and fuel with the largest relative move."""
     features = inputs.daily_features(spark, folder)
-    top = features.agg(F.max("effective_date").alias("__latest"))
     changes = reports.daily_price_changes(features)
-    on_day = changes.join(F.broadcast(top), F.col("effective_date") == F.col("__latest"), "left_semi")
-    return reports.top_movers(on_day, k)
+    return reports.top_movers(changes.where(F.col("effective_date") == F.lit(latest_date(features))), k)
 
 
 def most_volatile_cells(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -1,15 +1,13 @@
 """Training, storing and reusing the next-day model for a folder of tables.
 
 A fitted model is stored below the shared work folder under a fingerprint of
-its inputs (table paths, sizes and modification times, and the settings), so
+its input files, its settings and the code that fits it, so
 every report over the same tables scores with the same stored model instead
 of fitting its own.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +15,12 @@ from pyspark.sql import functions as F
 
 from fuelcast.operators import boosting
 from fuelcast.operators.training import split_training_rows
+from fuelcast.plans.materialized import fingerprint
 from fuelcast.runtime import shared_work_dir
 from fuelcast.settings import LABEL, MODEL_FEATURES, TrainingConfig
 from fuelcast.sources import tables
 
 
-def _file_signature(spark: SparkSession, path: str) -> list:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    summary = fs.getContentSummary(p)
-    status = fs.getFileStatus(p)
-    return [str(fs.makeQualified(p).toString()), int(summary.getLength()), int(status.getModificationTime())]
-
-
-def inputs_fingerprint(spark: SparkSession, paths: list[str], config: TrainingConfig, extra: str = "") -> str:
-    parts = [_file_signature(spark, p) for p in paths]
-    text = json.dumps({"inputs": parts, "config": asdict(config), "extra": extra}, sort_keys=True, default=str)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
-
-
 def train_and_store(features: DataFrame, root: str, config: TrainingConfig = TrainingConfig()) -> dict:
     """Split, fit on the train rows, evaluate on the validation rows and store the model.
 
@@ -60,7 +43,7 @@ def train_and_store(features: DataFrame, root: str, config: TrainingConfig = Tra
 
 def model_root(spark: SparkSession, folder: str, config: TrainingConfig = TrainingConfig()) -> str:
     paths = [tables.table_path(folder, tables.PRICE_READINGS), tables.table_path(folder, tables.PRICE_BANDS)]
-    return f"{shared_work_dir(spark)}/fuelcast/models/{inputs_fingerprint(spark, paths, config)}"
+    return f"{shared_work_dir(spark)}/fuelcast/models/{fingerprint(spark, paths, repr(config))}"
 
 
 def ensure_model(spark: SparkSession, folder: str, features: DataFrame,
