@@ -97,6 +97,21 @@ def test_word_model_scores(spark):
     assert sum(got[i]["score"] for i in unseen) > 0.6 * sum(got[i]["base_score"] for i in unseen)
 
 
+def test_word_model_counts_what_follows_rare_words(spark, monkeypatch):
+    rng = random.Random(7)
+    follows = {f"a{i}": f"b{i}" for i in range(300)}
+    rows = [(i, " ".join(f"{w} {follows[w]}" for w in rng.choices(list(follows), k=40))) for i in range(200)]
+    held_out, deleted = F.col("doc_id") % 4 == 1, F.col("doc_id") % 4 == 2
+
+    def scores():
+        return {r["doc_id"]: r["score"] for r in ngram_lm.score_documents(docs(spark, rows), held_out, deleted).collect()}
+    all_frequent = scores()
+    monkeypatch.setattr(ngram_lm, "CHARS_PER_BUCKET", 9000)
+    for share in (0.0022, 0.9):  # some words are rare, then all
+        monkeypatch.setattr(ngram_lm, "CONTEXT_SHARE", share)
+        assert scores() == pytest.approx(all_frequent)
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     net = {k: v.astype(np.float64) for k, v in gru.new_network(3, rng, hidden=3).items()}
