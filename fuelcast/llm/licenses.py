@@ -39,42 +39,70 @@ def _tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _pairs(tokens: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring tokens."""
-    return F.array_distinct(window_hashes(tokens, 2))
-
-
 def find_licenses(docs: DataFrame, templates: DataFrame, min_dice: float = 0.8) -> DataFrame:
     """One row per document and licence whose notice it holds.
 
-    Every line of a text, and the text as a whole, is compared with the
-    templates (``license_id``, ``text``).  A notice is found where the Dice
-    coefficient of the two sets of word pairs reaches ``min_dice``.  As that
-    coefficient is at most ``2 * min / (a + b)`` for sets of ``a`` and ``b``
-    pairs, only templates of a similar size are candidates.  ``dice`` is the
-    best value and ``n_notices`` the number of distinct lines that reach it or
-    the limit.  Null and empty texts hold no notice; rows that share a
-    ``doc_id`` count as one document.
+    A notice is a run of words anywhere in a text, across line breaks, that is
+    like a template (``license_id``, ``text``): the Dice coefficient of their
+    word pairs reaches ``min_dice``.  Pairs of the template count once in a
+    run, all others each time.  Runs begin and end with a pair of the template;
+    as the coefficient is at most ``2 * min / (a + b)`` for ``a`` and ``b``
+    pairs, only runs of a similar size are compared.  ``dice`` is the best value
+    and ``n_notices`` the number of notices that don't overlap.  Null and empty
+    texts hold no notice; rows that share a ``doc_id`` count as one document.
     """
     ratio = min_dice / (2 - min_dice)
-    known = (templates.select("license_id", F.xxhash64("text").alias("template"), _tokens(F.col("text")).alias("tokens"))
-             .withColumn("pairs", _pairs(F.col("tokens"))))
-    known = broadcast_if_small(known.select("license_id", "template", F.size("pairs").alias("template_size"),
-                                            F.explode_outer("pairs").alias("pair")))
-    sizes = known.agg(F.min("template_size"), F.max("template_size")).first()
-    least, most = (sizes[0] or 1) * ratio, (sizes[1] or 0) / ratio
-    parts = docs.select("doc_id", F.explode_outer(F.array_union(F.split("text", "\n"), F.array("text"))).alias("part"))
-    paired = (parts.select("doc_id", F.xxhash64("part").alias("part"), _tokens(F.col("part")).alias("tokens"))
-              .withColumn("pairs", _pairs(F.col("tokens"))))
-    # A filter on the pairs would be pushed down and compute them a second time, token by token;
-    # the inner condition, explode_outer and arrays that are never null leave nothing to push.
-    fitting = paired.select("doc_id", "part", F.size("pairs").alias("part_size"),
-                            F.explode_outer(F.when(F.size("pairs").between(least, most), F.col("pairs"))).alias("pair"))
-    shared = (fitting.join(known, "pair")
-              .where((F.col("part_size") >= ratio * F.col("template_size"))
-                     & (F.col("part_size") * ratio <= F.col("template_size")))
-              .groupBy("doc_id", "part", "license_id", "template", "part_size", "template_size")
-              .agg(F.count_distinct("pair").alias("n_shared")))
-    scored = shared.withColumn("dice", 2 * F.col("n_shared") / (F.col("part_size") + F.col("template_size")))
-    return (scored.where(F.col("dice") >= min_dice).groupBy("doc_id", "license_id")
-            .agg(F.max("dice").alias("dice"), F.count_distinct("part").alias("n_notices")))
+    known = (templates.select("license_id", F.xxhash64("text").alias("template"), window_hashes(_tokens(F.col("text")), 2).alias("pairs"))
+             .select("license_id", "template", F.size(F.array_distinct("pairs")).alias("template_size"),
+                     F.floor(F.size("pairs") / F.lit(ratio) + 1e-9).cast("int").alias("longest"),
+                     F.explode(F.array_distinct("pairs")).alias("pair")))
+    # The outer form keeps the optimizer from computing the pairs twice to drop empty texts early.
+    pairs = (docs.select("doc_id", F.xxhash64("text").alias("text_id"), _tokens(F.col("text")).alias("tokens"))
+             .withColumn("pairs", window_hashes(F.col("tokens"), 2))
+             .select("doc_id", "text_id", F.posexplode_outer("pairs").alias("at", "pair")))
+    hits = (pairs.join(broadcast_if_small(known), "pair").groupBy("doc_id", "text_id", "license_id", "template", "template_size", "longest")
+            .agg(F.array_sort(F.collect_set(F.struct("at", "pair"))).alias("hits"))
+            .withColumn("least", F.ceil(F.col("template_size") * ratio - 1e-9).cast("int")))
+    first_hits = F.filter(F.sequence(F.lit(0), F.size("hits") - F.col("least")), lambda i: (
+        F.get("hits", i + F.col("least") - 1)["at"] - F.get("hits", i)["at"] < F.col("longest")))
+    near = (hits.where(F.size("hits") >= F.col("least")).withColumn("starts", first_hits).where(F.size("starts") > 0)
+            .withColumn("hits", F.transform("hits", _with_last)))
+    runs = near.select("doc_id", "text_id", "license_id", F.explode(F.transform("starts", _best_run)).alias("run"))
+    by_text = (runs.where(F.col("run.dice") >= min_dice).groupBy("doc_id", "text_id", "license_id")
+               .agg(F.max("run.dice").alias("dice"),
+                    F.array_sort(F.collect_list(F.struct("run.start", (-F.col("run.end")).alias("minus_end")))).alias("runs")))
+    return (by_text.withColumn("n_notices", _count_apart(F.col("runs"))).groupBy("doc_id", "license_id")
+            .agg(F.max("dice").alias("dice"), F.sum("n_notices").alias("n_notices")))
+
+
+def _with_last(hit: Column, i: Column) -> Column:
+    """The place of a hit, and the last place before it, within reach, that has the same pair (or -1)."""
+    reach = F.least(i, F.col("longest"))
+    same = F.filter(F.slice("hits", i - reach + 1, reach), lambda other: other["pair"] == hit["pair"])
+    return F.struct(hit["at"].alias("at"), F.coalesce(F.get(same, F.size(same) - 1)["at"], F.lit(-1)).alias("last"))
+
+
+def _best_run(i: Column) -> Column:
+    """The run from hit ``i`` on that is most like the template; the shortest of equals."""
+    start = F.get("hits", i)["at"]
+
+    def longer(run: Column, hit: Column) -> Column:
+        shared = run["shared"] + F.when(hit["last"] < start, 1).otherwise(0)
+        n_hits = run["n_hits"] + 1
+        others = hit["at"] - start + 1 - n_hits
+        dice = F.lit(2.0) * shared / (shared + others + F.col("template_size"))
+        better = (hit["at"] - start < F.col("longest")) & (dice > run["dice"])
+        return F.struct(shared.alias("shared"), n_hits.alias("n_hits"), F.when(better, dice).otherwise(run["dice"]).alias("dice"),
+                        start.alias("start"), F.when(better, hit["at"]).otherwise(run["end"]).alias("end"))
+
+    none = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("n_hits"), F.lit(0.0).alias("dice"), start.alias("start"), start.alias("end"))
+    return F.aggregate(F.slice("hits", i + 1, F.col("longest")), none, longer)
+
+
+def _count_apart(runs: Column) -> Column:
+    """How many runs, from the left, begin after the end of the one counted before."""
+    def count(state: Column, run: Column) -> Column:
+        apart = run["start"] > state["end"]
+        return F.struct(F.when(apart, -run["minus_end"]).otherwise(state["end"]).alias("end"),
+                        (state["n"] + F.when(apart, 1).otherwise(0)).alias("n"))
+    return F.aggregate(runs, F.struct(F.lit(-1).alias("end"), F.lit(0).alias("n")), count, lambda state: state["n"])

@@ -146,6 +146,21 @@ def test_licence_notices(spark):
     assert got == {(1, "MIT"), (3, "CC-BY-NC-4.0"), (4, "MIT")}
 
 
+def test_licence_notices_are_found_across_lines_and_inside_them(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are
+# met:"""
+    rows = [(1, f"Some title\n\n{mit}\ncopies"), (2, f"x = 1\n{bsd}\n# 1. Keep this"),
+            (3, "Copyright 2020 Example. Released under the MIT License. All else follows. Released under the\nMIT License"),
+            (4, "Released under the old tree, the MIT students read the License")]
+    got = {tuple(r) for r in licenses.find_licenses(frame(spark, rows), licenses.default_templates(spark)).collect()}
+    assert got == {(1, "MIT", 1.0, 1), (2, "BSD-3-Clause", 1.0, 1), (3, "MIT", 1.0, 2)}
+
+
 def test_reworded_benchmark_questions_are_found(spark):
     question = "A baker named Anna sells 12 loaves and 3 cakes, then Anna buys 12 bags of flour weighing 5 kg in total today"
     other = question.replace("Anna", "Boris").replace("12", "40").replace("3 ", "7 ").replace("5 kg", "9 lb")
