@@ -1,8 +1,8 @@
 """Find benchmark items in documents, even with other numbers, names or units.
 
 Numbers, names and units become typed placeholders.  Windows of the resulting
-template are matched by hash, and what stands in the placeholders must map one
-to one between the item and the document.
+template are matched by hash, and equal values in the item must have become
+equal values in the document.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, m
     """One row per document and benchmark item (``item_id``, ``text``) found in it.
 
     An item is found if windows of ``window`` template words that match, with
-    slots that map one to one, cover ``min_share`` of its words.  Windows with
+    equal slots of the item equal in the document, cover ``min_share`` of its words.  Windows with
     fewer than three ordinary words say too little and are left out on both
     sides of the share.  Items shorter than a window are never found, and null
     texts hold none.  Rows that share a ``doc_id`` count as one document.
@@ -73,9 +73,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, m
     # An item is at most as many windows long as it has words, which bounds these sets.
     aligned = found.groupBy("doc_id", "item_id", "shift").agg(
         F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    one_to_one = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
-                  & (F.size(F.array_distinct("pairs.doc_slots")) == F.size("pairs")))
-    matched = (aligned.where(one_to_one).groupBy("doc_id", "item_id")
+    consistent = F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")
+    matched = (aligned.where(consistent).groupBy("doc_id", "item_id")
                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("starts")))).alias("starts"))
                .select("doc_id", "item_id", covered(F.col("starts"), window).alias("matched_words")))
     return (matched.join(broadcast_if_small(sizes), "item_id")

@@ -174,6 +174,14 @@ def test_reworded_benchmark_questions_are_found(spark):
     assert decontaminate.drop_contaminated(frame(spark, rows), benchmark).count() == len(rows) - 2
 
 
+def test_benchmark_questions_whose_values_become_equal_are_found(spark):
+    question = "A baker sells 12 loaves and 3 cakes on the market, how many pieces does the baker sell there"
+    rows = [(1, question.replace("12", "40").replace("3 ", "40 ")), (2, question.replace("12", "7"))]
+    benchmark = spark.createDataFrame([(7, question)], "item_id bigint, text string")
+    got = decontaminate.find_contamination(frame(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 7), (2, 7)}
+
+
 @pytest.mark.parametrize("run", [
     lambda d: simhash.near_duplicates(d), lambda d: substring_dedup.remove_repeated_passages(d), lambda d: quality.judge_quality(d),
     lambda d: line_dedup.remove_spread_lines(d), lambda d: licenses.find_licenses(d, licenses.default_templates(d.sparkSession)),
