@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders.  Windows of the resulting
 template are matched by hash, and equal values in the item must have become
-equal values in the document.
+equal values in the document.  Items too short or too full of placeholders for
+that are matched by their exact words.
 """
 
 from __future__ import annotations
@@ -53,14 +54,32 @@ def _slots(tokens: Column, at: Column, window: int) -> Column:
     return F.filter(F.slice(tokens, at + 1, window), lambda t: t < "\x04")
 
 
+def _exact_windows(texts: DataFrame, size: int, *keys: str) -> DataFrame:
+    """(keys, at, hash) of every ``size`` words, values included; a text without any has one row of nulls."""
+    words = F.transform(typed_tokens(F.col("text")), lambda t: F.translate(t, NAME + NUMBER + UNIT, ""))
+    return (texts.select(*keys, words.alias("words")).select(*keys, window_hashes(F.col("words"), size).alias("hashes"))
+            .select(*keys, F.posexplode_outer("hashes").alias("at", "hash")))
+
+
+def _find_exactly(docs: DataFrame, items: DataFrame, size: int, min_share: float) -> DataFrame:
+    """Items (``item_id``, ``text``, ``item_words``) of which windows of ``size`` exact words cover ``min_share``."""
+    known = _exact_windows(items, size, "item_id", "item_words").withColumnRenamed("at", "item_at")
+    return (_exact_windows(docs, size, "doc_id").join(broadcast_if_small(known), "hash")
+            .groupBy("doc_id", "item_id", "item_words").agg(F.array_sort(F.collect_set("item_at")).alias("starts"))
+            .select("doc_id", "item_id", covered(F.col("starts"), size).alias("matched_words"), "item_words")
+            .where(F.col("matched_words") >= min_share * F.col("item_words")))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.8) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) found in it.
 
     An item is found if windows of ``window`` template words that match, with
-    equal slots of the item equal in the document, cover ``min_share`` of its words.  Windows with
-    fewer than three ordinary words say too little and are left out on both
-    sides of the share.  Items shorter than a window are never found, and null
-    texts hold none.  Rows that share a ``doc_id`` count as one document.
+    equal slots of the item equal in the document, cover ``min_share`` of its
+    words.  Different values may become equal.  Windows with fewer than three
+    ordinary words say too little and are left out on both sides of the share.
+    An item without any other window, or shorter than one, is found by its
+    exact words, numbers and names included.  Null texts hold no item.  Rows
+    that share a ``doc_id`` count as one document.
     """
     items = _windows(benchmark.select("item_id", "text"), "item_id", window).withColumn(
         "item_slots", _slots(F.col("tokens"), F.col("at"), window)).where(F.size("item_slots") <= window - MIN_LITERALS)
@@ -77,9 +96,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, m
     matched = (aligned.where(consistent).groupBy("doc_id", "item_id")
                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("starts")))).alias("starts"))
                .select("doc_id", "item_id", covered(F.col("starts"), window).alias("matched_words")))
-    return (matched.join(broadcast_if_small(sizes), "item_id")
-            .where(F.col("matched_words") >= min_share * F.col("item_words"))
-            .select("doc_id", "item_id", "matched_words", "item_words"))
+    found = (matched.join(broadcast_if_small(sizes), "item_id")
+             .where(F.col("matched_words") >= min_share * F.col("item_words"))
+             .select("doc_id", "item_id", "matched_words", "item_words"))
+    others = (benchmark.select("item_id", "text", F.size(typed_tokens(F.col("text"))).cast("bigint").alias("item_words"))
+              .where(F.col("item_words") > 0).join(sizes.select("item_id"), "item_id", "left_anti"))
+    size = F.least("item_words", F.lit(window))
+    for row in others.select(size.alias("size")).distinct().collect():  # at most ``window`` sizes
+        found = found.unionAll(_find_exactly(docs, others.where(size == row["size"]), row["size"], min_share))
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.8) -> DataFrame:

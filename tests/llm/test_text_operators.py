@@ -182,6 +182,15 @@ def test_benchmark_questions_whose_values_become_equal_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 7), (2, 7)}
 
 
+def test_short_benchmark_questions_are_found_by_their_exact_words(spark):
+    items = [(1, "Compute 12 + 35 * 7 - 4"), (2, "Who wrote Hamlet?"), (3, "Add 1, 2, 3, 4, 5, 6 and 7")]
+    rows = [(1, "Task one. Compute 12 + 35 * 7 - 4 by hand"), (2, "Compute 12 + 35 * 7 - 5"), (3, "They asked Who wrote Hamlet? Nobody knew"),
+            (4, "Who wrote Macbeth?"), (5, "Now add 1, 2, 3, 4, 5, 6 and 7."), (6, "Add 2, 3, 4, 5, 6, 7 and 8"), *ODD]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = decontaminate.find_contamination(frame(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (3, 2), (5, 3)}
+
+
 @pytest.mark.parametrize("run", [
     lambda d: simhash.near_duplicates(d), lambda d: substring_dedup.remove_repeated_passages(d), lambda d: quality.judge_quality(d),
     lambda d: line_dedup.remove_spread_lines(d), lambda d: licenses.find_licenses(d, licenses.default_templates(d.sparkSession)),
