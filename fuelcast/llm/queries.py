@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelcast.llm import decontaminate, language_id, licenses, line_dedup, ngram_lm, packing, quality, simhash, substring_dedup, token_files
+from fuelcast.llm import decontaminate, language_id, licenses, line_dedup, ngram_lm, packing, quality, secret_scan, simhash, substring_dedup, token_files
 from fuelcast.runtime import new_work_path
 from fuelcast.sources.tables import load
 
@@ -69,3 +69,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     languages, net = language_id.learn_languages(docs, learn_from=~held_out)
     predicted = language_id.predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), languages, net)
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    docs = load(spark, folder, "documents")
+    detector = secret_scan.learn_detector(secret_scan.labelled_findings(docs).toPandas())
+    found = secret_scan.find_secrets(docs, detector)
+
+    def count(kind: str):
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("bigint")
+
+    def listed(findings):
+        return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    by_rules = F.filter("findings", lambda x: x["kind"] != "learned")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(listed(by_rules), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
