@@ -125,39 +125,44 @@ def _mend(audit: str, turns: Iterator[tuple[str, str]]) -> Iterator[tuple[str, s
         yield role, text
 
 
-def repair_conversations(conversations: DataFrame, audits: DataFrame) -> DataFrame:
-    """The turns of every conversation after the edits of its audit: conv_id, place (from 0), role and text.
-
-    ``audits`` comes from :func:`audit_conversations` for the same rows.  A
-    conversation's turns lie together and in order within a partition, and only
-    the turn at hand is kept in memory.  A conversation without turns left is absent.
-    """
+def _mended(conversations: DataFrame, audits: DataFrame, numbers: list[str], texts: list[str],
+            work: Callable[[Iterator[tuple[str, str]]], Iterable[tuple]]) -> DataFrame:
+    """``work`` makes rows of each conversation's turns after the edits of its audit, which comes before them in the stream."""
     turns = _turns(conversations).withColumn("audit", F.lit(None).cast("string"))
     both = turns.unionByName(audits.select("conv_id", "audit"), allowMissingColumns=True)
     ordered = (both.repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), *TURN_ORDER)
                .select("conv_id", "role", "text", "audit"))
 
-    def mended(rows: Iterator[tuple[str, str, str | None]]) -> Iterator[tuple]:
+    def mend(rows: Iterator[tuple[str, str, str | None]]) -> Iterable[tuple]:
         audit = next(rows)[2]
-        return ((place, *turn) for place, turn in enumerate(_mend(audit, ((role, text) for role, text, _ in rows))))
+        return work(_mend(audit, ((role, text) for role, text, _ in rows)))
+
+    return _by_conversation(ordered, numbers, texts, mend)
 
-    return _by_conversation(ordered, ["place"], ["role", "text"], mended)
+
+def repair_conversations(conversations: DataFrame, audits: DataFrame) -> DataFrame:
+    """The turns of every conversation after the edits of its audit: conv_id, place (from 0), role and text.
+
+    ``audits`` comes from :func:`audit_conversations` for the same rows.  Only
+    the turn at hand is kept in memory.  A conversation without turns left is absent.
+    """
+    return _mended(conversations, audits, ["place"], ["role", "text"],
+                   lambda turns: ((place, *turn) for place, turn in enumerate(turns)))
 
 
-def transcript_digests(turns: DataFrame) -> DataFrame:
-    """SHA-256 of each conversation's ``role:text`` lines, for turns that lie together and in order in their partition."""
-    def digest(rows: Iterator[tuple[str, str]]) -> list[tuple[str]]:
+def transcript_digests(conversations: DataFrame, audits: DataFrame) -> DataFrame:
+    """SHA-256 of the ``role:text`` lines of every repaired conversation; that of an empty text if no turn is left."""
+    def digest(turns: Iterator[tuple[str, str]]) -> list[tuple[str]]:
         total = hashlib.sha256()
-        for i, (role, text) in enumerate(rows):
-            total.update(f"{chr(10) if i else ''}{role}:{text}".encode())
+        for place, (role, text) in enumerate(turns):
+            total.update(f"{chr(10) if place else ''}{role}:{text}".encode())
         return [(total.hexdigest(),)]
 
-    return _by_conversation(turns.select("conv_id", "role", "text"), [], ["sha256"], digest)
+    return _mended(conversations, audits, [], ["repaired_sha256"], digest)
 
 
 def conversation_report(conversations: DataFrame) -> DataFrame:
-    """The audit of each conversation and the SHA-256 of its repaired transcript (that of an empty text if nothing is left)."""
+    """The audit of each conversation and the SHA-256 of its repaired transcript."""
     audits = staged(audit_conversations(conversations), "conversation-audits")
-    digests = transcript_digests(repair_conversations(conversations, audits)).withColumnRenamed("conv_id", "mended")
-    return (audits.join(digests, F.col("conv_id").eqNullSafe(F.col("mended")), "left")
-            .select("conv_id", *COUNTS, "audit", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+    digests = transcript_digests(conversations, audits).withColumnRenamed("conv_id", "mended")
+    return audits.join(digests, F.col("conv_id").eqNullSafe(F.col("mended"))).select("conv_id", *COUNTS, "audit", "repaired_sha256")
