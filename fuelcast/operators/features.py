@@ -37,6 +37,11 @@ def daily_aggregates(curated: DataFrame, precision: int = GEOHASH_PRECISION) ->
     """Per (day, series): mean price over readings, population deviation, stations."""
     cells = add_cells(curated.select("effective_date", "country_code", "fuel_type", "brand",
                                      "station_id", "price", "latitude", "longitude"), precision)
+    return aggregate_cells(cells)
+
+
+def aggregate_cells(cells: DataFrame) -> DataFrame:
+    """The same for readings that have their geohash cell."""
     return cells.groupBy(*DAILY_KEY).agg(
         F.avg("price").alias("avg_price"),
         F.stddev_pop("price").alias("station_price_stddev"),

@@ -34,8 +34,12 @@ def quality_summary(df: DataFrame, id_col: str = "event_id", price_col: str = "p
     per_station = (df.select(station_col).distinct()
                    .select(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("null_prices"),
                            F.lit(1).alias("station")))
-    both = per_id.unionByName(per_station)
-    return both.agg(
+    return summarize_counts(per_id.unionByName(per_station))
+
+
+def summarize_counts(counts: DataFrame) -> DataFrame:
+    """The summary, from rows and null prices (n, null_prices) of each id and a row with ``station`` 1 for each station."""
+    return counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum("null_prices"), F.lit(0)).cast("long").alias("null_price_rows"),
         F.count_if(F.col("n") > 1).cast("long").alias("duplicate_event_ids"),
