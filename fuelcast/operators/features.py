@@ -12,6 +12,8 @@ all five window expressions, which share a single sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +56,8 @@ def series_window() -> Window:
 
 
 def rolling_features(daily: DataFrame, short_rows: int = SHORT_WINDOW_ROWS,
-                     long_rows: int = LONG_WINDOW_ROWS) -> DataFrame:
-    """Add rolling means, volatility, lag, label and calendar flags to daily rows."""
+                     long_rows: int = LONG_WINDOW_ROWS, keep: Sequence[str] = ()) -> DataFrame:
+    """Add rolling means, volatility, lag, label and calendar flags to daily rows; ``keep`` names further columns to return."""
     w = series_window()
     short = w.rowsBetween(-(short_rows - 1), 0)
     long = w.rowsBetween(-(long_rows - 1), 0)
@@ -69,8 +71,9 @@ def rolling_features(daily: DataFrame, short_rows: int = SHORT_WINDOW_ROWS,
         F.lead("avg_price", 1).over(w).alias("target_next_day_price"),
         dow.alias("day_of_week"),
         F.when(dow.isin(1, 7), 1).otherwise(0).alias("is_weekend"),
+        *keep,
     )
-    return out.fillna(0.0, subset=["station_price_stddev", "volatility_7d"]).select(*FEATURE_COLUMNS)
+    return out.fillna(0.0, subset=["station_price_stddev", "volatility_7d"]).select(*FEATURE_COLUMNS, *keep)
 
 
 def build_features(curated: DataFrame, precision: int = GEOHASH_PRECISION,
