@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fuelcast.llm.packed import pack, unpack
 from fuelcast.llm.storage import staged
 
 # The counts of words with at least this share of all tokens are sent to every task, so that
@@ -25,7 +26,7 @@ CONTEXT_SHARE = 2e-5
 RARE = np.uint64(1 << 16)  # ids from here on are hashes of rare words, those below places of frequent ones
 CLASSES = 64  # of contexts, by the binary digits of their counts
 TOKENS_AT_ONCE = 1 << 20
-CHARS_PER_BUCKET = 25_000_000
+CHARS_PER_BUCKET = 8_000_000
 KEPT, DELETED, HELD_OUT = range(3)
 STEPS = 4  # per doubling, when frequencies are grouped to learn the weights
 
@@ -114,11 +115,12 @@ def _unpack_counts(data: bytes) -> np.ndarray:
 def _pack_runs(docs: np.ndarray) -> bytes:
     """Each document and how many tokens in a row belong to it."""
     starts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
-    return np.concatenate([docs[starts], np.diff(starts, append=len(docs))]).astype(np.int64).tobytes()
+    return len(starts).to_bytes(8, "little") + pack(docs[starts]) + _pack_counts(np.diff(starts, append=len(docs)))
 
 
 def _unpack_runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(data, np.int64).reshape(2, -1))
+    end = 8 + 8 * int.from_bytes(data[:8], "little")
+    return unpack(data[8:end]), _unpack_counts(data[end:])
 
 
 def _pack_ids(ids: np.ndarray) -> bytes:
