@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +71,11 @@ class Frequent:
     """Ids and counts of the frequent words; small enough for every task."""
 
     def __init__(self, table: pd.DataFrame):
+        table = table.sort_values(["n", "word"], ascending=False)  # small numbers for frequent words take less space
         words = table["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        self.words = words[order]
-        counts = np.stack([table["n"], table["n"] - table["deleted"]]).astype(np.int64)[:, order]
+        self.order = np.argsort(words)
+        self.words = words[self.order]
+        counts = np.stack([table["n"], table["n"] - table["deleted"]]).astype(np.int64)
         self.counts = np.concatenate([np.zeros((2, 1), np.int64), counts], axis=1)  # place 0 is for rare words
 
     def ids(self, tokens: np.ndarray) -> np.ndarray:
@@ -81,7 +83,7 @@ class Frequent:
         if not len(self.words):
             return rare
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, (at + 1).astype(np.uint64), rare)
+        return np.where(self.words[at] == tokens, (self.order[at] + 1).astype(np.uint64), rare)
 
     def counts_of(self, ids: np.ndarray, rare: np.ndarray, kept: bool) -> np.ndarray:
         """Occurrences of each word, all or those outside the deleted part; ``rare`` has those of the rare words."""
@@ -102,43 +104,49 @@ def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
 def _pack_counts(counts: np.ndarray) -> bytes:
     """The number of bytes that the largest count needs, then that many byte planes."""
     width = max(1, (int(counts.view(np.uint64).max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + counts.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return zstandard.compress(bytes([width]) + counts.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
 def _unpack_counts(data: bytes) -> np.ndarray:
+    data = zstandard.decompress(data)
     planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
     counts = np.zeros((planes.shape[1], 8), np.uint8)
     counts[:, :data[0]] = planes.T
     return counts.view(np.int64).ravel()
 
 
+def _joined(*parts: bytes) -> bytes:
+    return np.array([len(part) for part in parts], "<i8").tobytes() + b"".join(parts)
+
+
 def _pack_runs(docs: np.ndarray) -> bytes:
     """Each document and how many tokens in a row belong to it."""
     starts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
-    return len(starts).to_bytes(8, "little") + pack(docs[starts]) + _pack_counts(np.diff(starts, append=len(docs)))
+    return _joined(zstandard.compress(pack(docs[starts]), 1), _pack_counts(np.diff(starts, append=len(docs))))
 
 
 def _unpack_runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    end = 8 + 8 * int.from_bytes(data[:8], "little")
-    return unpack(data[8:end]), _unpack_counts(data[end:])
+    end = 16 + int.from_bytes(data[:8], "little")
+    return unpack(zstandard.decompress(data[16:end])), _unpack_counts(data[end:])
 
 
 def _pack_ids(ids: np.ndarray) -> bytes:
-    """Two bytes for each word, and up to eight more for each rare one."""
+    """Small numbers for frequent words; each rare one is listed once and then named by its place in that list."""
     rare = ids >= RARE
-    return len(ids).to_bytes(8, "little") + np.where(rare, 0, ids).astype("<u2").tobytes() + _pack_counts(ids[rare].view(np.int64))
+    listed, places = np.unique(ids[rare].view(np.int64), return_inverse=True)
+    return _joined(_pack_counts(np.where(rare, 0, ids).astype(np.int64)), zstandard.compress(pack(listed), 1), _pack_counts(places))
 
 
 def _unpack_ids(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    ids = np.frombuffer(data, "<u2", n, 8).astype(np.uint64)
-    ids[ids == 0] = _unpack_counts(data[8 + 2 * n:]).view(np.uint64)
+    ends = 24 + np.cumsum(np.frombuffer(data, "<i8", 3))
+    ids = _unpack_counts(data[24:ends[0]]).view(np.uint64)
+    ids[ids == 0] = unpack(zstandard.decompress(data[ends[0]:ends[1]])).view(np.uint64)[_unpack_counts(data[ends[1]:])]
     return ids
 
 
 NONE = _pack_counts(np.zeros(0, np.int64))
 # How each column of a row of many tokens is read; n and kept are the counts of its rare words.
-READ = {"words": _unpack_ids, "before": _unpack_ids, "docs": lambda data: np.repeat(*_unpack_runs(data)), "parts": lambda data: np.frombuffer(data, np.uint8),
+READ = {"words": _unpack_ids, "before": _unpack_ids, "docs": lambda data: np.repeat(*_unpack_runs(data)), "parts": lambda data: _unpack_counts(data).astype(np.uint8),
         "n": _unpack_counts, "kept": _unpack_counts}
 DEALT = pa.schema([("bucket", pa.int32()), *[(name, pa.binary()) for name in READ]])
 DEALT_SQL = "bucket int, " + ", ".join(f"{name} binary" for name in READ)
@@ -154,7 +162,7 @@ def _deal(key: np.ndarray, buckets: int, words: np.ndarray, before: np.ndarray,
         if len(at):
             n, kept = [_pack_counts(x[at].astype(np.int64)) for x in counts] or (NONE, NONE)
             rows.append({"bucket": value, "words": _pack_ids(words[at]), "before": _pack_ids(before[at]), "docs": _pack_runs(docs[at]),
-                         "parts": parts[at].astype(np.uint8).tobytes(), "n": n, "kept": kept})
+                         "parts": _pack_counts(parts[at].astype(np.int64)), "n": n, "kept": kept})
     return rows
 
 
@@ -228,7 +236,7 @@ def count_pairs(texts: DataFrame, known: Frequent, total: int, buckets: int) ->
         # Null stands for a frequency of zero.
         seen = seen.replace([np.inf, -np.inf], np.nan).groupby(["class", "after", "anywhere"], dropna=False).size().reset_index(name="n")
         seen = pa.Table.from_pandas(seen, preserve_index=False).to_pylist()
-        ends = np.cumsum([len(x.as_py()) for x in rows.column("parts")])[:-1]
+        ends = np.cumsum([len(READ["parts"](x.as_py())) for x in rows.column("parts")])[:-1]
         counts = [[_pack_counts(x.astype(np.int64)) for x in np.split(column, ends)] for column in (after, context, anywhere)]
         return pa.table([rows.column("docs"), *counts, [seen] + [[]] * len(ends)], schema=COUNTED)
 
