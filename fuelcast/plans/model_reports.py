@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from fuelcast.errors import PipelineConfigurationError
 from fuelcast.operators import boosting, drift, encoding, scoring
-from fuelcast.operators.features import latest_date
+from fuelcast.operators.features import build_features, latest_date
 from fuelcast.operators.quantiles import exact_quantiles
 from fuelcast.operators.training import split_training_rows, training_rows
-from fuelcast.plans import inputs, jobs, modeling, sql_common
-from fuelcast.runtime import new_work_path
+from fuelcast.plans import inputs, jobs, modeling, serving, sql_common
+from fuelcast.plans.materialized import fingerprint
+from fuelcast.runtime import new_work_path, shared_work_dir
 from fuelcast.settings import LABEL, MODEL_FEATURES, SERIES_KEY, TrainingConfig
+from fuelcast.sources import tables
 
 
 def _split(spark: SparkSession, folder: str, config: TrainingConfig = TrainingConfig()) -> DataFrame:
@@ -283,14 +285,19 @@ SAVED_MODEL_SPEC_SQL = "SELECT * FROM (VALUES " + ", ".join(
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole daily chain over the folder's raw readings; returns the new predictions."""
-    from fuelcast.plans import jobs
-    from fuelcast.runtime import new_work_path
-    from fuelcast.sources import tables
-
-    work = new_work_path(spark, "refresh")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(work)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
-    return jobs.daily_refresh(spark, tables.table_path(folder, tables.PRICE_READINGS),
-                              tables.table_path(folder, tables.PRICE_BANDS), work, raw_format="parquet",
-                              ingested_at=inputs.REPORT_LOAD_TIME)
+    paths = [tables.table_path(folder, name) for name in (tables.PRICE_READINGS, tables.PRICE_BANDS)]
+    work = f"{shared_work_dir(spark)}/fuelcast/refresh/{fingerprint(spark, paths)}"
+    return jobs.daily_refresh(spark, *paths, work, raw_format="parquet", ingested_at=inputs.REPORT_LOAD_TIME)
+
+
+def retrain_and_promote(spark: SparkSession, folder: str, days: int = 30, config: TrainingConfig = TrainingConfig()) -> DataFrame:
+    """Let a model of all readings replace one that ends ``days`` days earlier, if it forecasts the days since then better."""
+    curated, features = inputs.curated_readings(spark, folder), inputs.daily_features(spark, folder)
+    cut = F.date_sub(F.lit(latest_date(curated)), days)
+    registry = new_work_path(spark, "serving")
+    earlier = f"{registry}/models/earlier"
+    modeling.train_and_store(build_features(curated.where(F.col("effective_date") <= cut)), earlier, config)
+    serving.serve(spark, f"{registry}/served", earlier)
+    candidate = modeling.ensure_model(spark, folder, features, config)
+    unseen = _split(spark, folder, config).where((F.col("split") == "validation") & (F.col("effective_date") > cut))
+    return serving.promote_if_better(spark, f"{registry}/served", candidate, unseen)
