@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from fuelcast.functions.dates import parse_collected_at, parse_effective_date
 from fuelcast.functions.strings import normalize_city, normalize_code, strip_spaces
 from fuelcast.runtime import broadcast_if_small
-from fuelcast.settings import DEFAULT_PRICE_BANDS
 
 CODE_COLUMNS = ["country_code", "region_code", "station_id", "brand", "fuel_type", "currency", "source_api"]
 REQUIRED_COLUMNS = ["event_id", "effective_date", "collected_at_ts", "price", "latitude", "longitude"]
@@ -96,9 +95,8 @@ def latest_versions(readings: DataFrame) -> DataFrame:
             .filter(F.col("__rank") == 1).drop("__rank"))
 
 
-def bands_frame(spark: SparkSession, bands: Mapping[tuple[str, str], tuple[float, float]] | None = None) -> DataFrame:
+def bands_frame(spark: SparkSession, bands: Mapping[tuple[str, str], tuple[float, float]]) -> DataFrame:
     """A band table built from a ``{(country, fuel): (min, max)}`` mapping."""
-    bands = DEFAULT_PRICE_BANDS if bands is None else bands
     if not bands:
         raise ValueError("at least one price band is required")
     rows = [(c, f, float(lo), float(hi)) for (c, f), (lo, hi) in bands.items()]

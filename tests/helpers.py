@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fuelcast.operators.curation import bands_frame
 from fuelcast.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 
 # A made-up raw reading; tests override single fields of it.
@@ -23,5 +24,5 @@ def raw_rows(spark, *overrides):
 
 
 def bands(spark):
-    from fuelcast.operators.curation import bands_frame
-    return bands_frame(spark)
+    """Made-up price bands."""
+    return bands_frame(spark, {("BR", "GASOLINE"): (4.5, 12.25), ("US", "GASOLINE"): (1.5, 9.5)})

@@ -73,8 +73,8 @@ def test_exact_ties_pick_smallest_row_under_any_partitioning(spark):
 
 
 def test_band_edges_and_missing_bands(spark):
-    raw = raw_rows(spark, {"event_id": "lo", "price": 3.0}, {"event_id": "hi", "price": 10.0},
-                   {"event_id": "over", "price": 10.001},
+    raw = raw_rows(spark, {"event_id": "lo", "price": 4.5}, {"event_id": "hi", "price": 12.25},
+                   {"event_id": "over", "price": 12.251},
                    {"event_id": "us-eth", "country_code": "us", "fuel_type": "ethanol", "price": 3.0},
                    {"event_id": "null-country", "country_code": None})
     assert sorted(r.event_id for r in curate(raw, bands(spark)).collect()) == ["hi", "lo"]

@@ -2,7 +2,9 @@ import datetime as dt
 import os
 
 from fuelcast.operators.curation import curate
-from fuelcast.sources.raw import FOLDER_COLUMNS, RAW_COLUMNS, parse_raw_lines, read_date_folders, read_raw_json
+from fuelcast.plans import feed_reports
+from fuelcast.runtime import new_work_path
+from fuelcast.sources.raw import FOLDER_COLUMNS, RAW_COLUMNS, parse_raw_lines, read_date_folders, read_raw_json, read_table
 from fuelcast.sources.sinks import overwrite
 from helpers import bands
 
@@ -76,3 +78,20 @@ def test_only_whole_objects_and_bare_numbers_are_read(spark):
     rows = parse_raw_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
     assert [(r["event_id"], None if r["price"] is None else str(r["price"])) for r in rows] == [
         ("a", "2.5"), (None, None), (None, None), ("d", None), ("e", "nan"), (None, None)]
+
+
+def test_delivery_report_compares_only_date_texts(spark):
+    folder = new_work_path(spark, "feed")
+    lines = ['{"effective_date":"2029-03-01"}', '{"effective_date": "2029-03-02"}', '{"effective_date":20290301}', '{"effective_date":null}',
+             "{}", "", '{"effective_date":"2029-03-02"']
+    path = "landing/fuel_prices/effective_date=2029-03-01/prices-001-0001.jsonl"
+    (spark.createDataFrame([(path, i, line) for i, line in enumerate(lines)], "file_path string, line_no bigint, line string")
+     .selectExpr("*", "timestamp'2029-03-01 08:00:00' AS landed_at").write.parquet(f"{folder}/feed_lines.parquet"))
+    row = feed_reports.feed_delivery_report(spark, folder).first()
+    assert tuple(row)[1:] == (1, 7, 1, 1, 1, 2, 0)
+
+
+def test_any_format_is_read_with_its_own_schema(spark):
+    path = new_work_path(spark, "orc")
+    spark.range(3).write.orc(path)
+    assert read_table(spark, path, "orc").columns == ["id"]
