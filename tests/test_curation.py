@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fuelcast.operators import multisets
 from fuelcast.operators.curation import CURATED_COLUMNS, curate
 from fuelcast.operators.diagnostics import rejected_readings
 from fuelcast.operators.quality import enforce_minimum_rows, quality_summary
@@ -122,3 +123,11 @@ def test_rejected_readings_do_not_depend_on_the_layout(spark):
     for parts in (1, 3, 13):
         rows = rejected_readings(raw.repartition(parts), bands(spark)).groupBy("event_id", "reason").count().collect()
         assert {(r["event_id"], r["reason"]): r["count"] for r in rows} == expected
+
+
+def test_counted_rows_are_repeated_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(multisets, "COPIES_AT_ONCE", 3)
+    counted = spark.createDataFrame([("a", 7), ("b", 3), ("c", 1), ("d", 0), ("e", -2)], "name string, copies bigint")
+    assert sorted(row["name"] for row in multisets.repeated(counted).collect()) == list("aaaaaaabbbc")
+    both = counted.unionAll(spark.createDataFrame([("a", -7), ("c", 1)], counted.schema))
+    assert sorted(map(tuple, multisets.add_up(both).collect())) == [("b", 3), ("c", 2), ("e", -2)]
