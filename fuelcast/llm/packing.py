@@ -1,15 +1,16 @@
 """Pack documents into as few fixed-length token sequences as possible.
 
-Pieces are dealt out to partitions, each packed by best fit, longest first.  A
-lower bound from dual feasible functions certifies partitions that cannot be
-packed better.  The others exchange the documents of their open sequences and
-pack them again.
+Pieces are dealt out to partitions, each packed by best fit, longest first.
+Partitions then exchange the documents of sequences with room left and pack them
+again, until a lower bound from dual feasible functions certifies that no packing
+has fewer sequences, or an exchange saves none.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,18 +22,17 @@ from fuelcast.llm.storage import staged
 from fuelcast.llm.tokenizing import WordEncoder
 
 PIECES_PER_PARTITION = 50_000
-ROUNDS = 3
 
 
-def least_sequences(lengths: np.ndarray, capacity: int) -> int:
-    """A number of sequences that no packing can beat.
+def least_sequences(lengths: np.ndarray, capacity: int, times: np.ndarray | None = None) -> int:
+    """A number of sequences that no packing can beat; ``times`` says how often each length occurs, if not once.
 
     For each threshold t up to half the capacity, pieces longer than
     ``capacity - t`` count as a whole sequence, pieces shorter than t as
     nothing and the rest by their length; each of these is a dual feasible
     function, and the largest sum is the bound.
     """
-    counts = np.bincount(lengths, minlength=capacity + 1)
+    counts = np.bincount(lengths, times, minlength=capacity + 1).astype(np.int64)
     number = np.concatenate([[0], np.cumsum(counts)])
     total = np.concatenate([[0], np.cumsum(counts * np.arange(capacity + 1))])
     t = np.arange(capacity // 2 + 1)
@@ -85,21 +85,20 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
 
 
 def _pack(pieces: DataFrame, capacity: int, partitions: int, turn: int) -> DataFrame:
-    """``pieces`` with sequence_id, offset and whether the sequence is final."""
+    """``pieces`` with sequence_id, offset and whether the sequence is full."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable")  # the same after a lost task
         lengths = group["length"].to_numpy()
         sequence, offset = best_fit(lengths, capacity)
-        certified = sequence.max() + 1 == least_sequences(lengths, capacity)
         full = np.bincount(sequence, lengths) == capacity
         part = int(group["part"].iloc[0])
         return group.drop(columns="part").assign(
-            sequence_id=((turn << 24 | part) << 32) + sequence, offset=offset, final=certified | full[sequence])
+            sequence_id=((turn << 24 | part) << 28) + sequence, offset=offset, full=full[sequence])
 
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64(F.lit(turn), "doc_id", "piece"), F.lit(partitions)))
     return dealt.groupBy("part").applyInPandas(
         run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
-             "sequence_id bigint, offset bigint, final boolean")
+             "sequence_id bigint, offset bigint, full boolean")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
@@ -111,17 +110,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     sequence_id and offset.  A null or empty text is a piece with just the end
     id.  Every row is a document of its own, repeated and null ids included.
     """
+    def sequences(packed: DataFrame) -> int:
+        return packed.agg(F.count_distinct("sequence_id")).first()[0]
+
     pieces = staged(cut_documents(docs, tokenizer, capacity, end_id), "pieces")
-    packed = staged(_pack(pieces, capacity, -(-pieces.count() // per_partition) or 1, 0), "packed")
-    placed, waiting = packed.where("final"), packed.where("NOT final")
-    for turn in range(1, ROUNDS):
-        n = waiting.count()
-        if not n:
+    by_length = pieces.groupBy("length").count().collect()  # at most ``capacity`` rows
+    lengths, times = (np.array([row[k] for row in by_length], np.int64) for k in (0, 1))
+    least = least_sequences(lengths, capacity, times)
+    packed = staged(_pack(pieces, capacity, -(-int(times.sum()) // per_partition) or 1, 0), "packed")
+    placed, n_full = packed.where("full"), sequences(packed.where("full"))
+    waiting, n_open = packed.where("NOT full"), sequences(packed.where("NOT full"))
+    for turn in count(1):
+        if n_full + n_open <= least:
             break
-        packed = staged(_pack(waiting.select(*pieces.columns), capacity, -(-n // per_partition), turn), "packed")
-        before, after = (x.agg(F.count_distinct("sequence_id")).first()[0] for x in (waiting, packed))
-        if after >= before:  # the exchange counts only if it saves sequences
+        packed = staged(_pack(waiting.select(*pieces.columns), capacity, -(-waiting.count() // per_partition), turn), "packed")
+        n_new = sequences(packed)
+        if n_new >= n_open:  # the exchange counts only if it saves sequences
             break
-        placed, waiting = placed.unionByName(packed.where("final")), packed.where("NOT final")
+        placed, waiting = placed.unionByName(packed.where("full")), packed.where("NOT full")
+        n_open = sequences(waiting)
+        n_full += n_new - n_open
     placed = placed.unionByName(waiting)
     return placed.select(*pieces.columns, "sequence_id", "offset")
