@@ -1,8 +1,9 @@
 """Quality rules whose limits follow the corpus instead of fixed cutoffs.
 
 Each document is measured once.  Mergeable quantile sketches of the measures
-are kept per language and source; limits far outside the middle half of a
-group's documents are derived from them and joined back to judge each document.
+are kept per language and source; levels far outside the middle half of a
+group's documents are derived from them and joined back to judge each document,
+which may depart from them by as much as chance explains in a text of its length.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from fuelcast.llm.storage import staged
 from fuelcast.llm.text import covered, has_word, lines, window_hashes, words
 
 REPEAT_WINDOW = 5
-# Measure -> the smallest distance between quartiles that limits are built on,
-# so that a group whose documents are all alike still tolerates small departures.
-MEASURES = {"mean_word_chars": 0.5, "symbols_per_word": 0.05, "dup_line_share": 0.1}
+# Measure -> the count, and the total that it is taken of.
+MEASURES = {"mean_word_chars": ("word_chars", "n_words"), "symbols_per_word": ("n_symbols", "n_words"),
+            "dup_line_share": ("n_dup_lines", "n_lines")}
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -47,11 +48,17 @@ def measure(docs: DataFrame) -> DataFrame:
     ).drop("hashes", "ordered", "starts")
 
 
-def _measures() -> dict[str, Column]:
-    return {"mean_word_chars": F.col("word_chars") / F.nullif("n_words", F.lit(0)),
-            "symbols_per_word": F.col("n_symbols") / F.nullif("n_words", F.lit(0)),
-            # One line said twice is no pattern, however few lines a text has.
-            "dup_line_share": F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.nullif("n_lines", F.lit(0))}
+def _usual(name: str, limit: Column, chance: float) -> Column:
+    """Whether a document's count lies between the limits, give or take ``chance`` standard errors.
+
+    The square root of a count (plus 3/8) has a standard error of about 1/2, whatever its mean.
+    """
+    count, total = (F.col(c) for c in MEASURES[name])
+
+    def root(level: Column) -> Column:
+        return F.sqrt(F.greatest(level, F.lit(0.0)) * total + 0.375)
+    own = F.sqrt(count + 0.375)
+    return (own >= root(limit["low"]) - chance / 2) & (own <= root(limit["high"]) + chance / 2)
 
 
 def limits(measured: DataFrame, width: float, min_documents: int) -> DataFrame:
@@ -67,9 +74,9 @@ def limits(measured: DataFrame, width: float, min_documents: int) -> DataFrame:
 
     def fences(df: DataFrame, prefix: str) -> DataFrame:
         out = [F.col("n").alias(f"{prefix}_n")]
-        for name, spread in MEASURES.items():
+        for name in MEASURES:
             low, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.75))
-            reach = width * F.greatest(high - low, F.lit(spread))
+            reach = width * (high - low)
             out.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(f"{prefix}_{name}"))
         return df.select(*[c for c in ("lang", "source") if c in df.columns], *out)
 
@@ -83,24 +90,26 @@ def limits(measured: DataFrame, width: float, min_documents: int) -> DataFrame:
           .otherwise(F.col(f"all_{c}")).alias(f"limit_{c}") for c in MEASURES])
 
 
-def judge_quality(docs: DataFrame, width: float = 3.0, min_documents: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, width: float = 3.0, min_documents: int = 100, chance: float = 2.5) -> DataFrame:
     """One row per document with its counts and whether it is kept.
 
     ``base_failed`` marks texts of fewer than 10 words and texts of which over
     20% of the words lie in repeated five-word windows.  Of the others, a
     document is dropped if a measure lies more than ``width`` interquartile
-    ranges outside the middle half of its language and source.  Null languages
-    and sources form groups of their own; repeated rows are judged one by one.
+    ranges outside the middle half of its language and source, and by more than
+    ``chance`` standard errors, so short texts may depart further than long ones.
+    Null languages and sources form groups of their own; repeated rows are
+    judged one by one, and texts of any length are measured whole.
     """
     measured = measure(docs).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    measured = staged(measured.withColumns(_measures()), "quality")
+    measured = staged(measured.withColumns(
+        {name: F.col(count) / F.nullif(total, F.lit(0)) for name, (count, total) in MEASURES.items()}), "quality")
     fenced = limits(measured, width, min_documents)
     joined = measured.join(fenced, F.col("lang").eqNullSafe(F.col("group_lang"))
                            & F.col("source").eqNullSafe(F.col("group_source")), "left")
     within = F.lit(True)
     for name in MEASURES:
-        limit = F.col(f"limit_{name}")
-        within &= F.coalesce(F.col(name).between(limit["low"], limit["high"]), F.lit(True))
+        within &= F.coalesce(_usual(name, F.col(f"limit_{name}"), chance), F.lit(True))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & within).alias("kept"), *MEASURES)
