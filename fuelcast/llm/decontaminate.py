@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fuelcast.llm.storage import without_ids
 from fuelcast.llm.text import covered, window_hashes
 from fuelcast.runtime import broadcast_if_small
 
@@ -108,6 +109,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, m
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.8) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without a ``doc_id`` stay."""
-    found = find_contamination(docs, benchmark, window, min_share).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")
+    """``docs`` without those that hold a benchmark item; rows without a ``doc_id`` stay.
+
+    Other columns may have any names.
+    """
+    return without_ids(docs, find_contamination(docs, benchmark, window, min_share).select("doc_id").distinct())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelcast.llm.storage import staged
+from fuelcast.llm.storage import staged, whole_rows
 from fuelcast.llm.text import has_word, lines
 
 SKETCH_BITS = 12  # 4096 registers: a standard error of 1.04 / 64, or 1.6%
@@ -39,8 +39,8 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10, site: str = "sourc
 
     The document with the smallest ``doc_id`` keeps a shared line, so each
     passage stays in the corpus once.  Lines without a word are never removed.
-    Columns, row count and null texts stay as they are; a text may become
-    empty.  Rows without a ``doc_id`` keep their whole text, and rows that
+    Columns of any names, row count and null texts stay as they are; a text may
+    become empty.  Rows without a ``doc_id`` keep their whole text, and rows that
     share one are treated as one document.
     """
     occurrences = staged(
@@ -49,8 +49,8 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10, site: str = "sourc
         .where(has_word(F.col("line"))).select("doc_id", "site", F.xxhash64("line").alias("line")), "lines")
     removed = (occurrences.join(spread_lines(occurrences, min_sites), "line")
                .where(F.col("doc_id") != F.col("first_doc"))
-               .groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set("line").alias("__lines")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__lines", F.xxhash64(x))), "\n")
-    return (docs.join(removed, F.col("doc_id") == F.col("__doc"), "left")
-            .withColumn("text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept))
-            .select(*docs.columns))
+               .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone")))
+    text = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("gone", F.xxhash64(x))), "\n")
+    joined = whole_rows(docs).join(removed, F.col("row.doc_id") == F.col("id"), "left")
+    return joined.select(F.col("row").withField("text", F.when(F.col("gone").isNull(), text).otherwise(kept)).alias("row")).select("row.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.llm.components import components
 from fuelcast.llm.gray_index import GrayIndex, gray_rank, link_roots
-from fuelcast.llm.storage import staged
+from fuelcast.llm.storage import staged, without_ids
 
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -118,8 +118,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -
     """``docs`` with only the document of smallest ``doc_id`` of each group of near copies.
 
     Rows without a ``doc_id`` stay; rows that share one are one document and
-    stay or go together.
+    stay or go together.  Other columns may have any names.
     """
     groups = near_duplicates(docs, shingle, distance)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))

@@ -138,3 +138,33 @@ def test_languages_of_unseen_texts(spark):
     assert all(got[i]["lang_pred"] == rows[i][2] for i in range(200, 300))
     assert all(got[i]["lang_pred"] == "und" for i in (900, 901, 902))
     assert all(0 <= r["score"] <= 1 for r in got.values())
+
+
+def test_open_sequences_of_all_partitions_are_filled_together(spark):
+    n = len(reference_ids("the cat sat")) + 1
+    rows = [(i, "the cat sat") for i in range(160)]
+    packed = packing.pack_documents(docs(spark, rows), WORD, capacity=16 * n, per_partition=20)
+    assert packed.select("sequence_id").distinct().count() == 10
+
+
+def test_languages_with_only_short_texts_are_learned(spark):
+    rng = random.Random(2)
+    parts = {"aa": ["kol", "mak", "tor"], "bb": ["zi\u00ed", "\u00e9fe", "ulu"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(3 if lang == "bb" else 30)), lang)
+            for i, lang in enumerate(["aa", "bb"] * 150)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    languages, net = language_id.learn_languages(table, learn_from=F.col("doc_id") < 200)
+    got = {r["doc_id"]: r["lang_pred"] for r in language_id.predict_languages(table, languages, net).collect()}
+    assert languages == ["aa", "bb"] and all(got[i] == rows[i][2] for i in range(200, 300))
+
+
+@pytest.mark.parametrize("run", [
+    lambda d: language_id.predict_languages(d, *language_id.learn_languages(d.withColumn("lang", F.lit("aa")), F.lit(True))),
+    lambda d: ngram_lm.score_documents(d, F.col("doc_id") % 4 == 1, F.col("doc_id") % 4 == 2)])
+def test_empty_tables(spark, run):
+    assert run(docs(spark, [])).count() == 0
+
+
+def test_empty_token_files(spark, tmp_path):
+    token_files.write_token_files(docs(spark, []), WORD, str(tmp_path / "ids"), end_id=2)
+    assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0

@@ -197,3 +197,45 @@ def test_short_benchmark_questions_are_found_by_their_exact_words(spark):
     lambda d: decontaminate.find_contamination(d, d.selectExpr("doc_id AS item_id", "text"))])
 def test_empty_tables(spark, run):
     assert run(frame(spark, [])).count() == 0
+
+
+# Made-up documents that quote the usual notices of public licences.
+NOTICES = {
+    "GPL-2.0": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\n"
+               "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "LGPL-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+                "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "AGPL-3.0": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+                "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "MIT": "// SPDX-License-Identifier: MIT",
+    "BSD-2-Clause": licenses.BSD_CONDITIONS + licenses.BSD_DISCLAIMER,
+    "BSD-3-Clause": licenses.BSD_CONDITIONS + licenses.BSD_THIRD_CONDITION + licenses.BSD_DISCLAIMER,
+}
+
+
+def test_versions_of_licences_are_told_apart(spark):
+    rng = random.Random(3)
+    rows = [(i, f"{random_words(rng, 20)}\n{text}\n{random_words(rng, 20)}") for i, text in enumerate(NOTICES.values())]
+    rows.append((99, "\n\n".join(f"{text} {random_words(rng, 9)}" for text in NOTICES.values())))
+    got = {(r["doc_id"], r["license_id"], r["n_notices"]) for r in
+           licenses.find_licenses(frame(spark, rows), licenses.default_templates(spark)).collect()}
+    assert got == {(i, name, 1) for i, name in enumerate(NOTICES)} | {(99, name, 1) for name in NOTICES}
+
+
+def test_quality_limits_differ_between_groups(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):  # texts of the second source are full of symbols
+        marks = random_words(rng, 40).replace("w", "$") if i % 2 else random_words(rng, 40)
+        rows.append((i, f"{random_words(rng, 60)} {marks}", "en", f"site{i % 2}", "x"))
+    odd = f"{random_words(rng, 60)} {random_words(rng, 40).replace('w', '$')}"
+    rows += [(900, odd, "en", "site0", "x"), (901, odd, "en", "site1", "x")]
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not kept.pop(900) and all(kept.values())
