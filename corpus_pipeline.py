@@ -21,9 +21,10 @@ LEAST_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a letter and texts in no language that the labelled documents have."""
     languages, net = language_id.learn_languages(docs, learn_from=F.lit(True))
-    predicted = language_id.predict_languages(docs, languages, net)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    predicted = language_id.predict_languages(rows, languages, net)
     return predicted.where((F.col("lang_pred") != language_id.UNKNOWN)
-                           & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+                           & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
