@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -30,12 +30,12 @@ PREDICTION_COL = "prediction"
 
 @dataclass
 class FittedModel:
-    """A fitted pipeline with the values it learned from the training rows."""
+    """A fitted pipeline; after fitting also the values it learned, which ``save_model`` lists in tables."""
 
     pipeline: PipelineModel
-    category_fills: dict
-    numeric_fills: dict
-    vocabulary: dict
+    category_fills: dict = field(default_factory=dict)
+    numeric_fills: dict = field(default_factory=dict)
+    vocabulary: dict = field(default_factory=dict)
 
     @property
     def trees(self) -> GBTRegressionModel:
@@ -173,14 +173,8 @@ def save_model(model: FittedModel, root: str, metrics: dict, input_example: Data
 
 
 def load_model(spark: SparkSession, root: str) -> FittedModel:
-    """Load a stored model (its pipeline and learned values)."""
-    pipeline = PipelineModel.load(_path(root, "pipeline"))
-    cat = {r[0]: r[1] for r in spark.read.parquet(_path(root, "category_fills")).collect()}
-    num = {r[0]: r[1] for r in spark.read.parquet(_path(root, "numeric_fills")).collect()}
-    vocab: dict[str, list[str]] = {c: [] for c in CATEGORICAL_FEATURES}
-    for r in spark.read.parquet(_path(root, "vocabulary")).orderBy("column_name", "slot").collect():
-        vocab[r[0]].append(r[1])
-    return FittedModel(pipeline, cat, num, vocab)
+    """Load a stored model for scoring; the tables of its learned values stay where they are."""
+    return FittedModel(PipelineModel.load(_path(root, "pipeline")))
 
 
 def stored_metrics(spark: SparkSession, root: str) -> DataFrame:
