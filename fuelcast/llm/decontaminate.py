@@ -41,18 +41,20 @@ def _template(tokens: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """(key, tokens, at, hash) of every template window; a text without any has one row of nulls.
+    """(key, at, hash, words) of every template window; a text without any has one row of nulls.
 
+    A window carries its own words only, as a text may hold very many windows that match.
     The outer form keeps the optimizer from computing the windows twice to drop empty texts early.
     """
     tokens = texts.select(key, typed_tokens(F.col("text")).alias("tokens"))
     templates = tokens.withColumn("template", _template(F.col("tokens")))
-    hashed = templates.select(key, "tokens", window_hashes(F.col("template"), window).alias("hashes"))
-    return hashed.select(key, "tokens", F.posexplode_outer("hashes").alias("at", "hash"))
+    windows = F.transform(window_hashes(F.col("template"), window), lambda h, i: F.struct(
+        i.alias("at"), h.alias("hash"), F.array(*[F.get("tokens", i + k) for k in range(window)]).alias("words")))
+    return templates.select(key, windows.alias("windows")).select(key, F.inline_outer("windows"))
 
 
-def _slots(tokens: Column, at: Column, window: int) -> Column:
-    return F.filter(F.slice(tokens, at + 1, window), lambda t: t < "\x04")
+def _slots(words: Column) -> Column:
+    return F.filter(words, lambda t: t < "\x04")
 
 
 def _exact_windows(texts: DataFrame, size: int, *keys: str) -> DataFrame:
@@ -83,13 +85,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, m
     that share a ``doc_id`` count as one document.
     """
     items = _windows(benchmark.select("item_id", "text"), "item_id", window).withColumn(
-        "item_slots", _slots(F.col("tokens"), F.col("at"), window)).where(F.size("item_slots") <= window - MIN_LITERALS)
+        "item_slots", _slots(F.col("words"))).where(F.size("item_slots") <= window - MIN_LITERALS)
     items = items.select("item_id", F.col("at").alias("item_at"), "hash", "item_slots")
     sizes = (items.groupBy("item_id").agg(F.array_sort(F.collect_set("item_at")).alias("starts"))
              .select("item_id", covered(F.col("starts"), window).alias("item_words")))
     found = _windows(docs.select("doc_id", "text"), "doc_id", window).join(broadcast_if_small(items), "hash").select(
         "doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("shift"),
-        F.arrays_zip("item_slots", _slots(F.col("tokens"), F.col("at"), window).alias("doc_slots")).alias("pairs"))
+        F.arrays_zip("item_slots", _slots(F.col("words")).alias("doc_slots")).alias("pairs"))
     # An item is at most as many windows long as it has words, which bounds these sets.
     aligned = found.groupBy("doc_id", "item_id", "shift").agg(
         F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))

@@ -182,6 +182,13 @@ def test_benchmark_questions_whose_values_become_equal_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 7), (2, 7)}
 
 
+def test_long_text_that_repeats_a_benchmark_question_many_times(spark):
+    question = "A baker sells 12 loaves and 3 cakes on the market, how many pieces does the baker sell there"
+    benchmark = spark.createDataFrame([(7, question)], "item_id bigint, text string")
+    got = decontaminate.find_contamination(frame(spark, [(1, f"{question}. " * 3000), (2, "none of them")]), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["matched_words"] == r["item_words"]) for r in got] == [(1, 7, True)]
+
+
 def test_short_benchmark_questions_are_found_by_their_exact_words(spark):
     items = [(1, "Compute 12 + 35 * 7 - 4"), (2, "Who wrote Hamlet?"), (3, "Add 1, 2, 3, 4, 5, 6 and 7")]
     rows = [(1, "Task one. Compute 12 + 35 * 7 - 4 by hand"), (2, "Compute 12 + 35 * 7 - 5"), (3, "They asked Who wrote Hamlet? Nobody knew"),
